@@ -82,7 +82,8 @@ def rows_of_duckdb(sql: str, base: str, tables: list[str] | None = None):
     con.execute("SET TimeZone = 'UTC'")
     names = tables or [f[:-8] for f in os.listdir(base) if f.endswith(".parquet")]
     for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(base, name)}.parquet')")
+        # Materialised, because filters pushed into a Parquet scan can misjudge NaN.
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{os.path.join(base, name)}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     out = []

@@ -189,5 +189,5 @@ def range_window(df: DataFrame, keys: list[str], t: str, seconds: float, aggs: d
     targets = F.array_compact(F.array(F.struct(b.alias("_k"), F.lit(True).alias("_home")),
                                       F.when(near_next, F.struct((b + 1).alias("_k"), F.lit(False).alias("_home")))))
     spread = df.select("*", F.explode(targets).alias("_tg")).select("*", "_tg._k", "_tg._home").drop("_tg")
-    w = Window.partitionBy(*keys, "_k").orderBy(F.col(t)).rangeBetween(-seconds, 0)
+    w = Window.partitionBy(*keys, "_k").orderBy(F.col(t)).rangeBetween(-int(seconds), 0)
     return spread.withColumns({n: a.over(w) for n, a in aggs.items()}).filter("_home").drop("_k", "_home")

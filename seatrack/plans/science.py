@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seatrack.operators import qc
 from seatrack.operators.series import nan_to_null, range_window, with_neighbours
+from seatrack.functions.sql import nan_safe
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
 
@@ -386,7 +387,7 @@ def number_dives(spark: SparkSession, base: str) -> DataFrame:
                     "n_rows", "start_time", "end_time", "max_depth"))
 
 
-NUMBER_DIVES_SQL = """
+NUMBER_DIVES_SQL = nan_safe("""
 SELECT asset, CAST(profile_index AS BIGINT) AS profile, CAST(ceil(profile_index / 2) AS BIGINT) AS dive,
        CASE WHEN CAST(profile_index AS BIGINT) % 2 = 1 THEN 1 ELSE -1 END AS direction,
        count(*) AS n_rows, min(time) AS start_time, max(time) AS end_time,
@@ -394,7 +395,7 @@ SELECT asset, CAST(profile_index AS BIGINT) AS profile, CAST(ceil(profile_index
 FROM (SELECT DISTINCT * FROM science_series) s
 WHERE profile_index IS NOT NULL AND NOT isnan(profile_index) AND profile_index = floor(profile_index)
   AND profile_index >= 1
-GROUP BY asset, profile_index"""
+GROUP BY asset, profile_index""")
 
 
 def depth_section(spark: SparkSession, base: str, bin_m: float = 5.0) -> DataFrame:
@@ -408,14 +409,14 @@ def depth_section(spark: SparkSession, base: str, bin_m: float = 5.0) -> DataFra
             .agg(F.avg("temperature").alias("mean_temperature"), F.count("*").alias("n")))
 
 
-DEPTH_SECTION_SQL = """
+DEPTH_SECTION_SQL = nan_safe("""
 SELECT asset, CAST(ceil(profile_index / 2) AS BIGINT) AS dive, CAST(floor(depth / 5) * 5 AS DOUBLE) AS depth_bin,
        avg(temperature) AS mean_temperature, count(*) AS n
 FROM (SELECT DISTINCT * FROM science_series) s
 WHERE profile_index IS NOT NULL AND NOT isnan(profile_index) AND profile_index = floor(profile_index)
   AND profile_index >= 1 AND depth IS NOT NULL AND NOT isnan(depth)
   AND temperature IS NOT NULL AND NOT isnan(temperature)
-GROUP BY ALL"""
+GROUP BY ALL""")
 
 
 def depth_envelope(spark: SparkSession, base: str) -> DataFrame:
@@ -458,13 +459,13 @@ def series_extents(spark: SparkSession, base: str) -> DataFrame:
     return e.withColumn("cos_mid_lat", F.cos(F.radians((F.col("min_lat") + F.col("max_lat")) / 2)))
 
 
-SERIES_EXTENTS_SQL = """
+SERIES_EXTENTS_SQL = nan_safe("""
 SELECT asset, min(la) AS min_lat, max(la) AS max_lat, min(lo) AS min_lon, max(lo) AS max_lon, max(de) AS max_depth,
        cos(radians((min(la) + max(la)) / 2)) AS cos_mid_lat
 FROM (SELECT asset, CASE WHEN NOT isnan(latitude) THEN latitude END AS la,
              CASE WHEN NOT isnan(longitude) THEN longitude END AS lo,
              CASE WHEN NOT isnan(depth) THEN depth END AS de FROM science_series) s
-GROUP BY asset"""
+GROUP BY asset""")
 
 
 def science_long_form(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.functions.geo import haversine_km, sea_region
+from seatrack.functions.sql import nan_safe
 from seatrack.operators.motion import predicted_path, reach_km, track_paths
 from seatrack.operators.proximity import time_band_pairs, within_radius_pairs
 from seatrack.operators.reports import (AS_OF, canonical_reports, latest_per_vessel, ts_lit)
@@ -35,7 +36,8 @@ reports AS (
          first_poll_ts, n_polls
   FROM (
     SELECT *, row_number() OVER (PARTITION BY mmsi, ts_ms
-                                 ORDER BY poll_ts, lat, lon, sog NULLS FIRST, cog NULLS FIRST) AS rn,
+                                 ORDER BY poll_ts, lat, lon, sog NULLS FIRST, cog NULLS FIRST, rot NULLS FIRST,
+                                          heading NULLS FIRST, nav_stat NULLS FIRST, pos_acc NULLS FIRST) AS rn,
            min(poll_ts) OVER (PARTITION BY mmsi, ts_ms) AS first_poll_ts,
            count(DISTINCT poll_ts) OVER (PARTITION BY mmsi, ts_ms) AS n_polls
     FROM vessel_reports) q
@@ -168,7 +170,7 @@ def _haversine_sql(lat1, lon1, lat2, lon2, r="6373.0"):
             f"{lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))")
 
 
-VESSELS_NEAR_GLIDERS_SQL = f"""
+VESSELS_NEAR_GLIDERS_SQL = nan_safe(f"""
 WITH {REPORTS_CTE},
 v AS (
   SELECT mmsi, lat, lon, coalesce(sog * 1.852, 0.0) AS reach_km FROM (
@@ -183,7 +185,7 @@ g AS (
 p AS (SELECT v.mmsi, g.asset, {_haversine_sql('v.lat', 'v.lon', 'g.glat', 'g.glon')} AS distance_km, v.reach_km
       FROM v, g)
 SELECT mmsi, asset, distance_km, reach_km, distance_km < 10 AS very_close FROM p
-WHERE distance_km < 10 OR (reach_km > 0 AND distance_km < reach_km)"""
+WHERE distance_km < 10 OR (reach_km > 0 AND distance_km < reach_km)""")
 
 
 def reports_in_coverage_area(spark: SparkSession, base: str) -> DataFrame:
@@ -268,7 +270,7 @@ def closest_approach(spark: SparkSession, base: str) -> DataFrame:
                       "n_pairs", (F.col("_m.d") < 5).alias("within_5km"))
 
 
-CLOSEST_APPROACH_SQL = f"""
+CLOSEST_APPROACH_SQL = nan_safe(f"""
 WITH {REPORTS_CTE},
 f AS (SELECT asset, time, latitude AS glat, longitude AS glon FROM science_series
       WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
@@ -277,4 +279,4 @@ p AS (SELECT f.asset, r.mmsi, f.time, r.ts, {_haversine_sql('f.glat', 'f.glon',
       WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL)
 SELECT asset, mmsi, min(d) AS min_km, arg_min(time, (d, time, ts)) AS min_time, count(*) AS n_pairs,
        min(d) < 5 AS within_5km
-FROM p GROUP BY asset, mmsi"""
+FROM p GROUP BY asset, mmsi""")

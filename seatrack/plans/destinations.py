@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.geo import sea_region
 from seatrack.operators.ports import (EXTRA_ALIASES, gazetteer, match_codes, match_names, port_aliases)
 from seatrack.operators.vessels import newest_record
-from seatrack.session import utc
+from seatrack.session import materialize, utc
 from seatrack.sources.tables import read_table
 
 
@@ -44,8 +44,10 @@ def resolved_destinations(destinations: DataFrame, codes: DataFrame, index: Data
     Names are only tried for texts in which no code matched.  Each port gets the
     sea region of its gazetteer position; an unresolved slot has a null region.
     """
-    gaz = gazetteer(codes, index)
-    by_code = match_codes(destinations, codes)
+    # Both are small and feed several branches: the gazetteer is fixed-size, and the code
+    # matches have one row per distinct destination text.
+    gaz = materialize(gazetteer(codes, index))
+    by_code = materialize(match_codes(destinations, codes))
     aliases = with_extra_aliases(port_aliases(codes), gaz)
     no_code = by_code.filter(F.col("n_codes") == 0).select("destination")
     by_name = match_names(no_code, aliases)

@@ -15,7 +15,7 @@ from seatrack.operators.vessels import newest_record, ship_type_label
 from seatrack.plans.destinations import resolved_destinations
 from seatrack.plans.glider_ops import asset_regions, plan_or_last_position
 from seatrack.plans.vessel_traffic import HOUR, active_reports
-from seatrack.session import utc
+from seatrack.session import materialize, utc
 from seatrack.sources.surfacing import current_plan_files, surfacing_records, waypoints
 from seatrack.sources.tables import read_table
 
@@ -34,8 +34,10 @@ class Inputs:
         self.updates = read_table(spark, base, "vessel_updates")
         self.codes = read_table(spark, base, "port_codes")
         self.index = read_table(spark, base, "port_index")
-        self.records = surfacing_records(read_table(spark, base, "surfacing_logs"))
-        self.plans = waypoints(current_plan_files(read_table(spark, base, "goto_files")))
+        # Surfacing records and current plans are per-glider tables, small next to the reports.
+        self.records = materialize(surfacing_records(read_table(spark, base, "surfacing_logs")))
+        self.plans = materialize(waypoints(current_plan_files(read_table(spark, base, "goto_files"))))
+        self._state: dict = {}
 
 
 def vessel_state(inp: Inputs, as_of: datetime = AS_OF, with_destinations: bool = True) -> DataFrame:
@@ -48,13 +50,13 @@ def vessel_state(inp: Inputs, as_of: datetime = AS_OF, with_destinations: bool =
                       reach_km(F.col("sog")).alias("reach_km"),
                       sea_region(F.col("lat"), F.col("lon")).alias("region")).join(meta, "mmsi", "left")
     if with_destinations:
-        res = resolved_destinations(meta.select("destination"), inp.codes, inp.index)
+        res = materialize(resolved_destinations(meta.select("destination"), inp.codes, inp.index))
         v = v.join(res.select("destination", F.array_compact(F.array("dest_1_region", "dest_2_region",
                                                                      "dest_3_region")).alias("dest_regions")),
                    "destination", "left")
     else:
         v = v.withColumn("dest_regions", F.array().cast("array<string>"))
-    return v.withColumn("ship_type_label", ship_type_label(F.col("ship_type")))
+    return materialize(v.withColumn("ship_type_label", ship_type_label(F.col("ship_type"))))
 
 
 def glider_state(inp: Inputs, as_of: datetime = AS_OF):
@@ -62,15 +64,15 @@ def glider_state(inp: Inputs, as_of: datetime = AS_OF):
     recs = inp.records.filter(F.col("ts") <= ts_lit(as_of))
     latest = (recs.groupBy("asset").agg(F.max_by(F.struct("lat", "lon", "ts"), "ts").alias("_l"))
               .select("asset", "_l.lat", "_l.lon", F.col("_l.ts").alias("asset_ts")))
-    points = plan_or_last_position(inp.plans, recs)
+    points = materialize(plan_or_last_position(inp.plans, recs))
     plans = points.filter(F.col("source") == "plan").select("asset", "seq", "lat", "lon")
-    return latest, plans, asset_regions(points)
+    return materialize(latest), plans, materialize(asset_regions(points))
 
 
 def threat_pairs(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:
     v = vessel_state(inp, as_of)
     assets, plans, regions = glider_state(inp, as_of)
-    return T.scored_pairs(v, assets, plans, regions), v, assets
+    return materialize(T.scored_pairs(v, assets, plans, regions)), v, assets
 
 
 def snapshot(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:

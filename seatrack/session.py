@@ -38,3 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write a small intermediate table to the checkpoint folder and continue from it.
+
+    Used where one derived table (for example the active vessels of a scoring run)
+    feeds many branches of a plan: it is computed once, and the lineage is cut so a
+    lost executor recomputes from the checkpoint, not from the raw scans.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

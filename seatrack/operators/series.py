@@ -15,8 +15,12 @@ helpers here split every series into pieces and stitch the pieces back:
   before it and after it (for interpolation and carrying values forward).  The
   search runs inside time buckets; a small per-bucket table carries the last and
   first sample across bucket edges.
-* ``range_window`` aggregates over a trailing time range, in time buckets with
-  a halo of the range length copied from the previous bucket.
+* ``trailing_stats`` finds the maximum, minimum, standard deviation or count
+  over a trailing time range, in time buckets with a halo of the range length
+  copied from the previous bucket.  Spark re-aggregates a
+  sliding frame row by row, which costs the frame length per row; here each
+  bucket goes to pandas, whose rolling statistics take linear time (a monotone
+  queue for extremes, running sums for the spread).
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+import numpy as np
+import pandas as pd
+
 VALID_TS_MIN = 0.0
 VALID_TS_MAX = 6.4e9
 BUCKET_S = 6 * 3600
@@ -174,20 +181,48 @@ def carried_forward(prev: Column, nxt: Column, t: Column) -> Column:
     return F.when(prev["t"] == t, prev["v"]).when(nxt.isNotNull(), prev["v"])
 
 
-def range_window(df: DataFrame, keys: list[str], t: str, seconds: float, aggs: dict[str, Column],
-                 bucket_s: float | None = None) -> DataFrame:
-    """Aggregate over the rows of the same series with time in ``[t - seconds, t]``.
-
-    Rows are bucketed by time; each bucket also receives, as a halo, the rows of
-    the previous bucket lying within ``seconds`` of its start, so the trailing
-    range of every row is inside its bucket.  ``aggs`` maps output names to
-    aggregate expressions usable over a window.
-    """
-    width = float(bucket_s or max(BUCKET_S, 4 * seconds))
+def _halo_buckets(df: DataFrame, t: str, seconds: float, width: float) -> DataFrame:
+    """Each row in its own time bucket (``_home``) and, when within ``seconds`` of the next bucket, there too."""
     b = _bucket(F.col(t), width)
     near_next = F.col(t) >= (b + 1) * width - seconds
     targets = F.array_compact(F.array(F.struct(b.alias("_k"), F.lit(True).alias("_home")),
                                       F.when(near_next, F.struct((b + 1).alias("_k"), F.lit(False).alias("_home")))))
-    spread = df.select("*", F.explode(targets).alias("_tg")).select("*", "_tg._k", "_tg._home").drop("_tg")
-    w = Window.partitionBy(*keys, "_k").orderBy(F.col(t)).rangeBetween(-int(seconds), 0)
-    return spread.withColumns({n: a.over(w) for n, a in aggs.items()}).filter("_home").drop("_k", "_home")
+    return df.select("*", F.explode(targets).alias("_tg")).select("*", "_tg._k", "_tg._home").drop("_tg")
+
+
+STATS = ("max", "min", "std", "count")
+
+
+def trailing_stats(df: DataFrame, keys: list[str], t: str, specs: list[tuple[str, int, str]],
+                   bucket_s: float | None = None) -> DataFrame:
+    """Add ``_{stat}_{c}_{s}`` for each ``(c, s, stat)``: the statistic of column ``c`` over ``[t - s, t]``.
+
+    ``stat`` is one of ``max``, ``min``, ``std`` (sample standard deviation) or
+    ``count`` (non-null values).  ``t`` is a numeric time in seconds with at most
+    microsecond detail; nulls are skipped and a range without values gives null
+    (count 0).  Rows sharing a time share a range, as in a Spark range frame.
+    """
+    longest = float(max(s for _, s, _ in specs))
+    width = float(bucket_s or max(BUCKET_S, 4 * longest))
+    spread = _halo_buckets(df, t, longest, width)
+    names = {f"_{stat}_{c}_{sec}": (c, sec, stat) for c, sec, stat in specs}
+    out_schema = StructType([*df.schema.fields, *[StructField(n, DoubleType()) for n in names]])
+    out_cols = [f.name for f in out_schema.fields]
+
+    def stats(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(t, kind="stable").reset_index(drop=True)
+        micros = np.round(pdf[t].to_numpy(dtype="float64") * 1e6).astype("int64")
+        index = pd.DatetimeIndex(pd.to_datetime(micros, unit="us"))
+        peers = bool(np.any(np.diff(micros) == 0))
+        for name, (c, sec, stat) in names.items():
+            values = pd.Series(pdf[c].to_numpy(dtype="float64"), index=index)
+            roll = values.rolling(pd.Timedelta(seconds=sec), closed="both", min_periods=1)
+            got = pd.Series(getattr(roll, stat)().to_numpy())
+            if stat == "count":
+                got = got.fillna(0.0)
+            if peers:
+                got = got.groupby(micros).transform("last")
+            pdf[name] = got.to_numpy()
+        return pdf[pdf["_home"]][out_cols]
+
+    return spread.groupBy(*keys, "_k").applyInPandas(stats, out_schema)

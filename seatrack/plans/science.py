@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.operators import qc
-from seatrack.operators.series import nan_to_null, range_window, with_neighbours
+from seatrack.operators.series import nan_to_null, trailing_stats, with_neighbours
 from seatrack.functions.sql import nan_safe
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
@@ -92,20 +92,14 @@ def _first_times(rows: DataFrame) -> DataFrame:
 
 
 def flat_line_flags(rows: DataFrame, config=qc.QC_CONFIG) -> DataFrame:
-    """Flat-line flags per configured variable, from trailing-range spreads."""
+    """Flat-line flags per configured variable, from the spread of trailing time ranges."""
     variables = [v for v, t in config.items() if "flat_line" in t]
-    out = rows.join(F.broadcast(_first_times(rows)), "asset")
-    spans = {}
-    for key in ("suspect_s", "fail_s"):
-        seconds = sorted({config[v]["flat_line"][key] for v in variables})
-        for s in seconds:
-            aggs = {}
-            for v in variables:
-                aggs[f"_hi_{v}_{s}"] = F.max(v)
-                aggs[f"_lo_{v}_{s}"] = F.min(v)
-            out = range_window(out, ["asset"], "t", float(s), aggs)
-            out = out.withColumns({f"_span_{v}_{s}": F.col(f"_hi_{v}_{s}") - F.col(f"_lo_{v}_{s}") for v in variables})
-            spans[s] = True
+    out = rows.join(_first_times(rows), "asset")
+    seconds = sorted({int(config[v]["flat_line"][k]) for v in variables for k in ("suspect_s", "fail_s")})
+    out = trailing_stats(out, ["asset"], "t", [(v, s, stat) for v in variables for s in seconds
+                                                for stat in ("max", "min")])
+    out = out.withColumns({f"_span_{v}_{s}": F.col(f"_max_{v}_{s}") - F.col(f"_min_{v}_{s}")
+                           for v in variables for s in seconds})
     cols = {}
     for v in variables:
         p = config[v]["flat_line"]
@@ -124,10 +118,10 @@ def qc_flat_line(spark: SparkSession, base: str) -> DataFrame:
 
 def attenuated_flags(rows: DataFrame, variable: str = "temperature", config=qc.QC_CONFIG) -> DataFrame:
     p = config[variable]["attenuated_signal"]
-    w = range_window(rows, ["asset"], "t", float(p["period_s"]),
-                     {"_sd": F.stddev_samp(variable), "_n": F.count(variable)})
-    flag = qc.attenuated_signal(F.col(variable), F.col("_sd"), F.col("_n"), p["suspect_threshold"],
-                                p["fail_threshold"], p["min_obs"])
+    sec = int(p["period_s"])
+    w = trailing_stats(rows, ["asset"], "t", [(variable, sec, "std"), (variable, sec, "count")])
+    flag = qc.attenuated_signal(F.col(variable), F.col(f"_std_{variable}_{sec}"), F.col(f"_count_{variable}_{sec}"),
+                                p["suspect_threshold"], p["fail_threshold"], p["min_obs"])
     return w.select("asset", "time", variable, flag.alias(f"{variable}_attenuated_signal"))
 
 

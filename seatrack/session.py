@@ -41,11 +41,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write a small intermediate table to the checkpoint folder and continue from it.
+    """Write a derived table to the checkpoint folder and continue from the written copy.
 
     Used where one derived table (for example the active vessels of a scoring run)
-    feeds many branches of a plan: it is computed once, and the lineage is cut so a
-    lost executor recomputes from the checkpoint, not from the raw scans.
+    feeds many branches of a plan: it is computed once, in one job, and the
+    lineage is cut, so a lost executor rereads the written files rather than
+    recomputing from the raw scans.  Parquet keeps the copy columnar, so later
+    steps prune its columns and push filters into its scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatrack.operators import qc
-from seatrack.operators.series import as_of_neighbours, interpolated, range_window, with_neighbours
+from seatrack.operators.series import as_of_neighbours, interpolated, trailing_stats, with_neighbours
 from seatrack.plans import science
 
 
@@ -58,18 +58,41 @@ def test_as_of_interpolation_independent_of_buckets(spark):
         assert np.allclose(o.v.astype(float), want, equal_nan=True)
 
 
-def test_range_window_independent_of_buckets(spark):
+@pytest.mark.parametrize("bucket_s", [4000.0, None])
+def test_trailing_stats_match_brute_force(spark, bucket_s):
     df, pdf = _series(spark)
-    got = range_window(df, ["asset"], "ts", 3600.0, {"hi": F.max("value"), "n": F.count("value")}, bucket_s=4000.0) \
-        .toPandas().sort_values(["asset", "ts"])
+    # Odd rows: a repeated time with another value, and a row exactly one range after another.
+    extra = pdf[pdf.asset == "b"].iloc[[5, 40]].copy()
+    extra.loc[:, "value"] = [99.0, np.nan]
+    exact = pdf[pdf.asset == "a"].iloc[[10]].copy()
+    exact.loc[:, "ts"] = exact.ts + 3600.0
+    pdf = pd.concat([pdf, extra, exact], ignore_index=True)
+    df = spark.createDataFrame([(a, float(t), None if pd.isna(v) else float(v)) for a, t, v in
+                                pdf[["asset", "ts", "value"]].itertuples(index=False)],
+                               "asset string, ts double, value double")
+    specs = [("value", 3600, "max"), ("value", 3600, "min"), ("value", 3600, "std"), ("value", 3600, "count"),
+             ("value", 600, "max")]
+    got = trailing_stats(df, ["asset"], "ts", specs, bucket_s=bucket_s).toPandas()
+    got = got.rename(columns=lambda c: c.lstrip("_"))
+    assert len(got) == len(pdf)
     for asset, g in pdf.groupby("asset"):
         t, v = g.ts.to_numpy(), g.value.to_numpy(dtype=float)
         mine = got[got.asset == asset]
-        for ti, hi, n in zip(mine.ts, mine.hi, mine.n):
-            w = v[(t >= ti - 3600) & (t <= ti)]
+        for r in mine.itertuples(index=False):
+            w = v[(t >= r.ts - 3600) & (t <= r.ts)]
             w = w[~np.isnan(w)]
-            assert n == len(w)
-            assert (hi is None or math.isnan(hi)) if len(w) == 0 else abs(hi - w.max()) < 1e-9
+            short = v[(t >= r.ts - 600) & (t <= r.ts)]
+            short = short[~np.isnan(short)]
+            assert r.count_value_3600 == len(w)
+            if len(w) == 0:
+                assert math.isnan(r.max_value_3600) and math.isnan(r.min_value_3600)
+            else:
+                assert abs(r.max_value_3600 - w.max()) < 1e-9 and abs(r.min_value_3600 - w.min()) < 1e-9
+            if len(w) < 2:
+                assert math.isnan(r.std_value_3600)
+            else:
+                assert abs(r.std_value_3600 - w.std(ddof=1)) < 1e-6
+            assert math.isnan(r.max_value_600) if len(short) == 0 else abs(r.max_value_600 - short.max()) < 1e-9
 
 
 def _science_pdf(spark, base):

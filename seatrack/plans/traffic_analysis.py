@@ -82,9 +82,13 @@ def quiet_polls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_quiet_times(quiet: DataFrame, path: str) -> str:
-    """Write the quiet poll times as text, one ISO time per line."""
+    """Write the quiet poll times as text, one ISO time per line.
+
+    The sort range-partitions the times, so the part files, read in name order,
+    list them in time order without one task writing them all.
+    """
     (quiet.select(F.date_format("poll_ts", "yyyy-MM-dd HH:mm:ss").alias("value"))
-     .orderBy("value").coalesce(1).write.mode("errorifexists").text(path))
+     .orderBy("value").write.mode("errorifexists").text(path))
     return path
 
 

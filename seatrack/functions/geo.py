@@ -84,8 +84,46 @@ def in_ring(lat, lon, ring: list[tuple[float, float]]) -> Column:
     return box & (on_edge | (F.pmod(crossings, F.lit(2)) == 1))
 
 
+def _d(v: float) -> str:
+    """A double literal in SQL text (a bare decimal would be typed DECIMAL)."""
+    return f"{float(v)!r}D"
+
+
+def _in_ring_sql(x: str, y: str, ring: list[tuple[float, float]]) -> str:
+    """The ``in_ring`` test as SQL text over the column references ``x`` (lon) and ``y`` (lat)."""
+    xs = [float(p[0]) for p in ring]
+    ys = [float(p[1]) for p in ring]
+    n = len(ring)
+    crossings, edges = [], []
+    for i in range(n):
+        xi, yi, xj, yj = xs[i], ys[i], xs[(i + 1) % n], ys[(i + 1) % n]
+        if yi != yj:
+            x_at = f"{_d(xj - xi)} * ({y} - {_d(yi)}) / {_d(yj - yi)} + {_d(xi)}"
+            crossings.append(f"CASE WHEN (({y} > {_d(yi)}) != ({y} > {_d(yj)})) AND ({x} < {x_at}) THEN 1 ELSE 0 END")
+        cross_prod = f"({_d(xj - xi)} * ({y} - {_d(yi)})) - ({_d(yj - yi)} * ({x} - {_d(xi)}))"
+        within = (f"{x} >= {_d(min(xi, xj))} AND {x} <= {_d(max(xi, xj))} AND "
+                  f"{y} >= {_d(min(yi, yj))} AND {y} <= {_d(max(yi, yj))}")
+        edges.append(f"(abs({cross_prod}) <= 1.0E-12D AND {within})")
+    box = f"{x} >= {_d(min(xs))} AND {x} <= {_d(max(xs))} AND {y} >= {_d(min(ys))} AND {y} <= {_d(max(ys))}"
+    odd = f"pmod({' + '.join(crossings) or '0'}, 2) = 1"
+    return f"(({box}) AND ({' OR '.join(edges)} OR {odd}))"
+
+
+def _sql_ref(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def sea_region(lat, lon, regions=SEA_REGIONS, default: str = DEFAULT_SEA) -> Column:
-    """Name of the last region containing the point, the default sea if none, null for no position."""
+    """Name of the last region containing the point, the default sea if none, null for no position.
+
+    With column names the whole test is written as one SQL expression and parsed
+    once, which keeps plan building cheap; Column arguments are composed directly.
+    """
+    if isinstance(lat, str) and isinstance(lon, str):
+        y, x = _sql_ref(lat), _sql_ref(lon)
+        cases = " ".join(f"WHEN {_in_ring_sql(x, y, ring)} THEN '{name}'" for name, ring in reversed(regions))
+        return F.expr(f"CASE WHEN {y} IS NULL OR {x} IS NULL OR isnan({y}) OR isnan({x}) THEN CAST(NULL AS STRING) "
+                      f"ELSE CASE {cases} ELSE '{default}' END END")
     expr = None
     for name, ring in reversed(regions):
         cond = in_ring(lat, lon, ring)

@@ -56,7 +56,7 @@ def resolved_destinations(destinations: DataFrame, codes: DataFrame, index: Data
     how = F.when(F.col("n_codes") > 0, "code").when(F.col("name_1").isNotNull(), "name")
     out = j.select("destination", *[dest[i].alias(f"dest_{i}") for i in (1, 2, 3)], how.alias("matched_by"))
     regions = gaz.groupBy("locode").agg(F.min_by(F.struct("lat", "lon"), "row_num").alias("_p")).select(
-        "locode", sea_region(F.col("_p.lat"), F.col("_p.lon")).alias("region"))
+        "locode", sea_region("_p.lat", "_p.lon").alias("region"))
     # The region lookup has one row per port code: a fixed-size reference table.
     for i in (1, 2, 3):
         r = F.broadcast(regions.select(F.col("locode").alias(f"dest_{i}"), F.col("region").alias(f"dest_{i}_region")))

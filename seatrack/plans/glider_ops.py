@@ -256,7 +256,7 @@ def plan_or_position(spark: SparkSession, base: str) -> DataFrame:
 
 def asset_regions(points: DataFrame) -> DataFrame:
     """Sorted distinct sea regions of each asset's plan points (or stand-in position)."""
-    return (points.withColumn("region", sea_region(F.col("lat"), F.col("lon")))
+    return (points.withColumn("region", sea_region("lat", "lon"))
             .groupBy("asset").agg(F.max(F.col("source") == "plan").alias("has_plan"),
                                   F.array_sort(F.collect_set("region")).alias("regions")))
 

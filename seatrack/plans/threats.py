@@ -48,7 +48,7 @@ def vessel_state(inp: Inputs, as_of: datetime = AS_OF, with_destinations: bool =
                          ("ts_ms", "name", "ship_type", "draught", "destination"))
     v = latest.select("mmsi", "ts", "lat", "lon", "sog", "cog", "rot", "heading", "nav_stat",
                       reach_km(F.col("sog")).alias("reach_km"),
-                      sea_region(F.col("lat"), F.col("lon")).alias("region")).join(meta, "mmsi", "left")
+                      sea_region("lat", "lon").alias("region")).join(meta, "mmsi", "left")
     if with_destinations:
         res = materialize(resolved_destinations(meta.select("destination"), inp.codes, inp.index))
         v = v.join(res.select("destination", F.array_compact(F.array("dest_1_region", "dest_2_region",
@@ -64,9 +64,10 @@ def glider_state(inp: Inputs, as_of: datetime = AS_OF):
     recs = inp.records.filter(F.col("ts") <= ts_lit(as_of))
     latest = (recs.groupBy("asset").agg(F.max_by(F.struct("lat", "lon", "ts"), "ts").alias("_l"))
               .select("asset", "_l.lat", "_l.lon", F.col("_l.ts").alias("asset_ts")))
-    points = materialize(plan_or_last_position(inp.plans, recs))
+    # Derived from the written records and plans, one row per glider or plan point: cheap to recompute.
+    points = plan_or_last_position(inp.plans, recs)
     plans = points.filter(F.col("source") == "plan").select("asset", "seq", "lat", "lon")
-    return materialize(latest), plans, materialize(asset_regions(points))
+    return latest, plans, asset_regions(points)
 
 
 def threat_pairs(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:

@@ -249,7 +249,7 @@ def backfill_metadata(snapshot: DataFrame, refreshed: DataFrame, columns: list[s
 def assign_sea_region(spark: SparkSession, base: str) -> DataFrame:
     """Sea region of each vessel's newest position at the reference time."""
     v = latest_per_vessel(_reports(spark, base), AS_OF)
-    return v.select("mmsi", "ts", "lat", "lon", sea_region(F.col("lat"), F.col("lon")).alias("region"))
+    return v.select("mmsi", "ts", "lat", "lon", sea_region("lat", "lon").alias("region"))
 
 
 def closest_approach(spark: SparkSession, base: str) -> DataFrame:

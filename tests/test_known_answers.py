@@ -122,9 +122,19 @@ def test_sea_regions(spark):
     pts = [(65.0, 23.0), (62.0, 19.0), (60.0, 23.0), (59.8, 26.0), (61.5, 28.0), (55.0, 15.0), (None, None),
            (63.1, 22.5)]
     df = spark.createDataFrame(pts, "lat double, lon double")
-    got = [r.r for r in df.select(sea_region(F.col("lat"), F.col("lon")).alias("r")).collect()]
-    assert got == ["Bothnian Bay", "Bothnian Sea", "Gulf of Finland", "Gulf of Finland", "Saimaa and Laatokka",
-                   "Baltic Sea", None, "Bothnian Sea"]
+    want = ["Bothnian Bay", "Bothnian Sea", "Gulf of Finland", "Gulf of Finland", "Saimaa and Laatokka",
+            "Baltic Sea", None, "Bothnian Sea"]
+    for lat, lon in (("lat", "lon"), (F.col("lat"), F.col("lon"))):
+        assert [r.r for r in df.select(sea_region(lat, lon).alias("r")).collect()] == want
+
+
+def test_sea_region_text_and_columns_agree(spark):
+    # A grid over the regions at 0.1 degree, so ring vertices and edges are hit exactly.
+    pts = [(58.5 + i / 10, 15.0 + j / 10) for i in range(60) for j in range(200)]
+    df = spark.createDataFrame(pts, "lat double, lon double")
+    rows = df.select(sea_region("lat", "lon").alias("a"), sea_region(F.col("lat"), F.col("lon")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert len({r.a for r in rows}) == 6
 
 
 def test_ship_types(spark):

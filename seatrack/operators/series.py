@@ -127,6 +127,21 @@ def with_neighbours(df: DataFrame, keys: list[str], t: str, order: list[str], co
     return out.withColumns(fix)
 
 
+def with_previous_time(df: DataFrame, keys: list[str], t: str, bucket_s: float = BUCKET_S) -> DataFrame:
+    """Add ``{t}_prev``: the greatest time of the same series below each row's time (distinct times).
+
+    The lag runs inside time buckets; a bucket's first row takes the last time of
+    the previous non-empty bucket from a table of one row per bucket, so no
+    series is ever one task.
+    """
+    b = df.withColumn("_b", _bucket(F.col(t), bucket_s))
+    carry = (b.groupBy(*keys, "_b").agg(F.max(t).alias("_last"))
+             .select(*keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry")))
+    inside = b.withColumn("_p", F.lag(t).over(Window.partitionBy(*keys, "_b").orderBy(t)))
+    return (inside.join(carry, [*keys, "_b"])
+            .withColumn(f"{t}_prev", F.coalesce(F.col("_p"), F.col("_carry"))).drop("_b", "_p", "_carry"))
+
+
 def as_of_neighbours(base: DataFrame, series: dict[str, DataFrame], keys: list[str], ts: str = "ts",
                      bucket_s: float = BUCKET_S) -> DataFrame:
     """For each base row, the nearest sample of each series at or before and after its time.

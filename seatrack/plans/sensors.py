@@ -16,7 +16,7 @@ from seatrack.functions.geo import ddmm_to_degrees
 from seatrack.functions.sql import nan_safe
 from seatrack.operators.series import (as_of_neighbours, carried_forward, interpolated, nan_to_null,
                                        present_points, row_positions, sensor_points, valid_samples,
-                                       valid_time, with_neighbours)
+                                       valid_time, with_neighbours, with_previous_time)
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
 
@@ -228,15 +228,15 @@ def glider_fixes_from_samples(spark: SparkSession, base: str) -> DataFrame:
 def sample_time_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Gaps over five minutes between consecutive valid samples of each glider sensor.
 
-    The previous time is read with ``with_neighbours``, which splits long series
-    into fixed-size row chunks, so one busy sensor does not become one task.
+    The previous time is found inside time buckets (``with_previous_time``), so
+    one busy sensor does not become one task.
     """
     s = valid_samples(_samples(spark, base)).filter(F.col("value").isNotNull())
     times = s.select("asset", "sensor", "ts").distinct()
-    nb = with_neighbours(times, ["asset", "sensor"], "ts", ["ts"], ["ts"], before=1, after=0)
-    return (nb.filter(F.col("ts_m1").isNotNull() & (F.col("ts") - F.col("ts_m1") > GAP_S))
-            .select("asset", "sensor", "ts", F.col("ts_m1").alias("prev_ts"),
-                    (F.col("ts") - F.col("ts_m1")).alias("gap_s")))
+    nb = with_previous_time(times, ["asset", "sensor"], "ts")
+    return (nb.filter(F.col("ts_prev").isNotNull() & (F.col("ts") - F.col("ts_prev") > GAP_S))
+            .select("asset", "sensor", "ts", F.col("ts_prev").alias("prev_ts"),
+                    (F.col("ts") - F.col("ts_prev")).alias("gap_s")))
 
 
 SAMPLE_TIME_GAPS_SQL = nan_safe(f"""

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatrack.operators import qc
-from seatrack.operators.series import as_of_neighbours, interpolated, trailing_stats, with_neighbours
+from seatrack.operators.series import (as_of_neighbours, interpolated, trailing_stats, with_neighbours,
+                                       with_previous_time)
 from seatrack.plans import science
 
 
@@ -95,6 +96,20 @@ def test_trailing_stats_match_brute_force(spark, bucket_s):
             assert math.isnan(r.max_value_600) if len(short) == 0 else abs(r.max_value_600 - short.max()) < 1e-9
 
 
+@pytest.mark.parametrize("bucket_s", [700.0, 1e9])
+def test_previous_time_matches_brute_force(spark, bucket_s):
+    df, pdf = _series(spark)
+    times = df.select("asset", "ts").distinct()
+    got = with_previous_time(times, ["asset"], "ts", bucket_s=bucket_s).toPandas()
+    assert len(got) == len(pdf.drop_duplicates(["asset", "ts"]))
+    for asset, g in pdf.groupby("asset"):
+        t = np.sort(g.ts.unique())
+        want = dict(zip(t, [np.nan, *t[:-1]]))
+        for r in got[got.asset == asset].itertuples(index=False):
+            w = want[r.ts]
+            assert (math.isnan(r.ts_prev) if math.isnan(w) else r.ts_prev == w)
+
+
 def _science_pdf(spark, base):
     rows = science.series_rows(spark.read.parquet(os.path.join(base, "science_series.parquet")))
     return rows.toPandas().sort_values(["asset", "time"]).reset_index(drop=True)

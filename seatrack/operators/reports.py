@@ -32,6 +32,28 @@ def ts_lit(t: datetime) -> Column:
     return F.lit(t).cast("timestamp")
 
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def epoch_ms(t: datetime) -> int:
+    """Whole epoch milliseconds of an aware datetime."""
+    return (t - _EPOCH) // timedelta(milliseconds=1)
+
+
+def event_time_cmp(df: DataFrame, op: str, t: datetime) -> Column:
+    """``ts <op> t``, stated on the stored ``ts_ms`` when the frame carries it.
+
+    ``ts`` is ``timestamp_millis(ts_ms)``, so for a whole-millisecond ``t`` both
+    forms select the same rows; only the ``ts_ms`` form reaches the Parquet scan,
+    where row groups outside the time range are skipped.
+    """
+    if "ts_ms" in df.columns:
+        c, v = F.col("ts_ms"), F.lit(epoch_ms(t))
+    else:
+        c, v = F.col("ts"), ts_lit(t)
+    return {"<=": c <= v, "<": c < v, ">": c > v, ">=": c >= v}[op]
+
+
 def null_sentinels(df: DataFrame, mapping: dict | None = None) -> DataFrame:
     """Replace feed sentinel values by null."""
     mapping = REPORT_SENTINELS if mapping is None else mapping
@@ -61,9 +83,9 @@ def canonical_reports(raw: DataFrame, values=REPORT_VALUES, with_polls: bool = F
 
 def latest_per_vessel(reports: DataFrame, as_of: datetime = AS_OF, window: timedelta | None = None) -> DataFrame:
     """The newest report of each vessel with ``ts <= as_of`` (and ``ts > as_of - window``)."""
-    cond = F.col("ts") <= ts_lit(as_of)
+    cond = event_time_cmp(reports, "<=", as_of)
     if window is not None:
-        cond = cond & (F.col("ts") > ts_lit(as_of - window))
+        cond = cond & event_time_cmp(reports, ">", as_of - window)
     rest = [c for c in reports.columns if c != "mmsi"]
     return (reports.filter(cond)
             .groupBy("mmsi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.geo import sea_region
 from seatrack.operators import threats as T
 from seatrack.operators.motion import predicted_path, reach_km, track_paths
-from seatrack.operators.reports import AS_OF, canonical_reports, latest_per_vessel, ts_lit
+from seatrack.operators.reports import AS_OF, canonical_reports, event_time_cmp, latest_per_vessel, ts_lit
 from seatrack.operators.vessels import newest_record, ship_type_label
 from seatrack.plans.destinations import resolved_destinations
 from seatrack.plans.glider_ops import asset_regions, plan_or_last_position
@@ -42,7 +42,7 @@ class Inputs:
 
 def vessel_state(inp: Inputs, as_of: datetime = AS_OF, with_destinations: bool = True) -> DataFrame:
     """Active vessels at ``as_of``: latest report, reach, region, metadata and destination regions."""
-    hist = active_reports(inp.reports.filter(F.col("ts") <= ts_lit(as_of)), as_of)
+    hist = active_reports(inp.reports.filter(event_time_cmp(inp.reports, "<=", as_of)), as_of)
     latest = latest_per_vessel(hist, as_of)
     meta = newest_record(inp.updates, ("destination", "name", "eta"),
                          ("ts_ms", "name", "ship_type", "draught", "destination"))
@@ -50,7 +50,11 @@ def vessel_state(inp: Inputs, as_of: datetime = AS_OF, with_destinations: bool =
                       reach_km(F.col("sog")).alias("reach_km"),
                       sea_region("lat", "lon").alias("region")).join(meta, "mmsi", "left")
     if with_destinations:
-        res = materialize(resolved_destinations(meta.select("destination"), inp.codes, inp.index))
+        # Destinations come from the metadata alone, so runs at several times share one resolution.
+        if "destinations" not in inp._state:
+            inp._state["destinations"] = materialize(
+                resolved_destinations(meta.select("destination"), inp.codes, inp.index))
+        res = inp._state["destinations"]
         v = v.join(res.select("destination", F.array_compact(F.array("dest_1_region", "dest_2_region",
                                                                      "dest_3_region")).alias("dest_regions")),
                    "destination", "left")
@@ -81,7 +85,7 @@ def snapshot(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:
     pairs, v, assets = threat_pairs(inp, as_of)
     n_assets = assets.agg(F.count("*")).scalar()
     scored = T.with_style(T.vessel_class(v, pairs, n_assets))
-    past = track_paths(active_reports(inp.reports.filter(F.col("ts") <= ts_lit(as_of)), as_of)) \
+    past = track_paths(active_reports(inp.reports.filter(event_time_cmp(inp.reports, "<=", as_of)), as_of)) \
         .withColumnRenamed("path", "past_path")
     ahead = predicted_path(F.col("lat"), F.col("lon"), F.col("sog"), F.col("cog"), F.col("rot"))
     nearest = pairs.groupBy("mmsi").agg(F.min("distance_km").alias("nearest_km"))

@@ -16,7 +16,7 @@ from seatrack.functions.geo import haversine_km, sea_region
 from seatrack.functions.sql import nan_safe
 from seatrack.operators.motion import predicted_path, reach_km, track_paths
 from seatrack.operators.proximity import time_band_pairs, within_radius_pairs
-from seatrack.operators.reports import (AS_OF, canonical_reports, latest_per_vessel, ts_lit)
+from seatrack.operators.reports import (AS_OF, canonical_reports, event_time_cmp, latest_per_vessel, ts_lit)
 from seatrack.operators.vessels import clean_name, newest_record
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
@@ -68,7 +68,7 @@ FROM reports"""
 def position_retention(spark: SparkSession, base: str) -> DataFrame:
     """Reports kept by the 14-day retention at the reference time."""
     r = _reports(spark, base)
-    return r.filter(F.col("ts") >= ts_lit(AS_OF - RETENTION)).select("mmsi", "ts", "lat", "lon")
+    return r.filter(event_time_cmp(r, ">=", AS_OF - RETENTION)).select("mmsi", "ts", "lat", "lon")
 
 
 POSITION_RETENTION_SQL = f"""
@@ -98,8 +98,8 @@ FROM ranked WHERE rn = 1"""
 def active_reports(reports: DataFrame, as_of=AS_OF, window=HOUR, history=timedelta(hours=3)) -> DataFrame:
     """Reports of vessels seen in the last ``window``, back to ``window + history`` ago."""
     since = as_of - window
-    active = reports.filter(F.col("ts") > ts_lit(since)).select("mmsi").distinct()
-    recent = reports.filter(F.col("ts") > ts_lit(since - history))
+    active = reports.filter(event_time_cmp(reports, ">", since)).select("mmsi").distinct()
+    recent = reports.filter(event_time_cmp(reports, ">", since - history))
     return recent.join(active, "mmsi", "left_semi")
 
 
@@ -192,7 +192,8 @@ def reports_in_coverage_area(spark: SparkSession, base: str) -> DataFrame:
     """Reports of the last hour within 700 km of the service centre."""
     lat0, lon0 = COVERAGE_CENTRE
     dlat = COVERAGE_KM / 111.0 + 0.5
-    r = _reports(spark, base).filter(F.col("ts") >= ts_lit(AS_OF - HOUR))
+    r = _reports(spark, base)
+    r = r.filter(event_time_cmp(r, ">=", AS_OF - HOUR))
     # A latitude band prefilter is cheap and exact-safe; the haversine test decides.
     r = r.filter(F.col("lat").between(lat0 - dlat, lat0 + dlat))
     r = r.withColumn("distance_km", haversine_km(F.lit(lat0), F.lit(lon0), "lat", "lon"))

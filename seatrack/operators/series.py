@@ -142,6 +142,31 @@ def with_previous_time(df: DataFrame, keys: list[str], t: str, bucket_s: float =
             .withColumn(f"{t}_prev", F.coalesce(F.col("_p"), F.col("_carry"))).drop("_b", "_p", "_carry"))
 
 
+def with_adjacent(df: DataFrame, keys: list[str], t: str, cols: list[str], bucket_s: float = BUCKET_S) -> DataFrame:
+    """Add ``{c}_m1`` and ``{c}_p1``: the values of the previous and next row of the series by ``t``.
+
+    ``t`` must be unique within a series.  Lag and lead run inside time buckets;
+    a bucket's first (last) row takes the last (first) row of the previous (next)
+    non-empty bucket from a table of one row per bucket, so no series is one task
+    and no row numbering is needed.  Missing neighbours (series edges) are null.
+    """
+    row = F.struct(*[F.col(c) for c in cols])
+    b = df.withColumn("_b", _bucket(F.col(t), bucket_s)).withColumn("_row", row)
+    wk = Window.partitionBy(*keys).orderBy("_b")
+    edges = (b.groupBy(*keys, "_b").agg(F.min_by("_row", F.col(t)).alias("_first"),
+                                         F.max_by("_row", F.col(t)).alias("_last"))
+             .select(*keys, "_b", F.lag("_last").over(wk).alias("_cp"), F.lead("_first").over(wk).alias("_cn")))
+    w = Window.partitionBy(*keys, "_b").orderBy(t)
+    inside = b.withColumns({"_ip": F.lag("_row").over(w), "_in": F.lead("_row").over(w)})
+    out = inside.join(edges, [*keys, "_b"])
+    prev, nxt = F.coalesce("_ip", "_cp"), F.coalesce("_in", "_cn")
+    adds = {}
+    for c in cols:
+        adds[f"{c}_m1"] = prev[c]
+        adds[f"{c}_p1"] = nxt[c]
+    return out.withColumns(adds).drop("_b", "_row", "_ip", "_in", "_cp", "_cn")
+
+
 def as_of_neighbours(base: DataFrame, series: dict[str, DataFrame], keys: list[str], ts: str = "ts",
                      bucket_s: float = BUCKET_S) -> DataFrame:
     """For each base row, the nearest sample of each series at or before and after its time.

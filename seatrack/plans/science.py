@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.operators import qc
-from seatrack.operators.series import nan_to_null, trailing_stats, with_neighbours
+from seatrack.operators.series import nan_to_null, trailing_stats, with_adjacent, with_neighbours
 from seatrack.functions.sql import nan_safe
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
@@ -37,6 +37,9 @@ def series_rows(science: DataFrame) -> DataFrame:
 
 
 def _neighbours(rows: DataFrame, cols: list[str], before: int = 1, after: int = 1) -> DataFrame:
+    """Values of rows before and after each series row (one row per asset and time)."""
+    if before <= 1 and after <= 1:
+        return with_adjacent(rows, ["asset"], "t", cols + ["t"])
     return with_neighbours(rows, ["asset"], "t", ["t"], cols + ["t"], before, after)
 
 

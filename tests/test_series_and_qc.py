@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatrack.operators import qc
-from seatrack.operators.series import (as_of_neighbours, interpolated, trailing_stats, with_neighbours,
-                                       with_previous_time)
+from seatrack.operators.series import (as_of_neighbours, interpolated, trailing_stats, with_adjacent,
+                                       with_neighbours, with_previous_time)
 from seatrack.plans import science
 
 
@@ -110,6 +110,20 @@ def test_previous_time_matches_brute_force(spark, bucket_s):
             assert (math.isnan(r.ts_prev) if math.isnan(w) else r.ts_prev == w)
 
 
+@pytest.mark.parametrize("bucket_s", [700.0, 1e9])
+def test_adjacent_rows_match_brute_force(spark, bucket_s):
+    df, pdf = _series(spark)
+    got = with_adjacent(df, ["asset"], "ts", ["ts", "value"], bucket_s=bucket_s).toPandas()
+    assert len(got) == len(pdf)
+    for asset, g in pdf.groupby("asset"):
+        g = g.sort_values("ts").reset_index(drop=True)
+        want = {t: (g.ts.shift(1)[i], g.value.shift(1)[i], g.ts.shift(-1)[i], g.value.shift(-1)[i])
+                for i, t in enumerate(g.ts)}
+        for r in got[got.asset == asset].itertuples(index=False):
+            for a, b in zip((r.ts_m1, r.value_m1, r.ts_p1, r.value_p1), want[r.ts]):
+                assert (a is None or math.isnan(a)) if (b is None or math.isnan(b)) else a == b
+
+
 def _science_pdf(spark, base):
     rows = science.series_rows(spark.read.parquet(os.path.join(base, "science_series.parquet")))
     return rows.toPandas().sort_values(["asset", "time"]).reset_index(drop=True)

@@ -16,7 +16,7 @@ from seatrack.functions.geo import ddmm_to_degrees
 from seatrack.functions.sql import nan_safe
 from seatrack.operators.series import (as_of_neighbours, carried_forward, interpolated, nan_to_null,
                                        present_points, row_positions, sensor_points, valid_samples,
-                                       valid_time, with_neighbours, with_previous_time)
+                                       valid_time, with_adjacent, with_neighbours, with_previous_time)
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
 
@@ -249,7 +249,7 @@ WHERE ts - prev_ts > 300""")
 def change_flags(spark: SparkSession, base: str) -> DataFrame:
     """First difference of fin position and a 1/0 moving flag per sample."""
     pts = sensor_points(_samples(spark, base), ["m_fin"]).select("asset", "ts", "value")
-    nb = with_neighbours(pts, ["asset"], "ts", ["ts"], ["value"], before=1, after=0)
+    nb = with_adjacent(pts, ["asset"], "ts", ["value"])
     diff = F.col("value") - F.col("value_m1")
     return nb.select("asset", "ts", "value", diff.alias("diff"),
                      F.when(diff.isNotNull(), F.when(diff != 0, 1).otherwise(0)).alias("moving"))

@@ -158,3 +158,27 @@ def test_report_sentinels_and_repolls(spark):
     rows2 = [rows[0]]
     r2 = canonical_reports(spark.createDataFrame(rows2, schema)).first()
     assert (r2.sog, r2.cog, r2.rot, r2.heading) == (None, None, None, None)
+
+
+def test_contact_runs_split_at_silences(spark):
+    from seatrack.plans.fusion import segmented_contacts
+    t0 = 1_774_000_000
+    rows = [
+        # ship 1: three polls, a 2800 s silence, two more polls
+        ("g1", 1, t0, (t0 - 10) * 1000), ("g1", 1, t0 + 600, (t0 + 590) * 1000),
+        ("g1", 1, t0 + 1200, (t0 + 1190) * 1000), ("g1", 1, t0 + 4000, (t0 + 3990) * 1000),
+        ("g1", 1, t0 + 4100, (t0 + 4090) * 1000),
+        # two reports in one poll: the newer one is kept
+        ("g1", 1, t0 + 4100, (t0 + 4095) * 1000),
+        # a stale hold: the poll comes an hour after the report, so it joins no run
+        ("g1", 1, t0 + 5000, (t0 + 1400) * 1000),
+        # ship 2 near the same glider: its own run
+        ("g1", 2, t0 + 600, (t0 + 600) * 1000), ("g1", 2, t0 + 1500, (t0 + 1500) * 1000),
+    ]
+    df = spark.createDataFrame([(a, m, float(pt), ts, 60.0, 20.0, 1.0) for a, m, pt, ts in rows],
+                               "asset string, mmsi long, pt double, ts_ms long, lat double, lon double, "
+                               "distance_km double")
+    got = sorted((r.mmsi, r.segment, int(r.pt - t0), r.ts_ms // 1000 - t0)
+                 for r in segmented_contacts(df).collect())
+    assert got == [(1, 1, 0, -10), (1, 1, 600, 590), (1, 1, 1200, 1190), (1, 2, 4000, 3990), (1, 2, 4100, 4095),
+                   (2, 1, 600, 600), (2, 1, 1500, 1500)]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatrack.functions.geo import sea_region
@@ -154,12 +155,14 @@ def threat_watchlist(spark: SparkSession, base: str) -> DataFrame:
     return watchlist(log)
 
 
-def reach_intersects_plan(spark: SparkSession, base: str) -> DataFrame:
+def reach_intersects_plan(spark: SparkSession, base: str, max_broadcast: int = MAX_BROADCAST_ASSETS
+                          ) -> DataFrame:
     """For each moving vessel and each glider with a plan: nearest plan distance and whether the reach touches it.
 
     The result pairs every vessel with every glider by definition; the glider
-    side is one row per glider holding its segments, broadcast when the fleet is
-    within ``MAX_BROADCAST_ASSETS``.
+    side is one row per glider holding its segments.  It is broadcast in batches
+    of at most ``max_broadcast`` gliders (one batch for any real fleet), so
+    every broadcast has a counted size and the vessels are never shuffled.
     """
     inp = Inputs(spark, base)
     latest = latest_per_vessel(inp.reports, AS_OF, HOUR)
@@ -167,8 +170,16 @@ def reach_intersects_plan(spark: SparkSession, base: str) -> DataFrame:
         .select("mmsi", "lat", "lon", reach_km(F.col("sog")).alias("reach_km"))
     seg = T.plan_segments(inp.plans)
     per_asset = seg.groupBy("asset").agg(F.collect_list(F.struct("lat1", "lon1", "lat2", "lon2")).alias("segs"))
-    side = F.broadcast(per_asset) if per_asset.count() <= MAX_BROADCAST_ASSETS else per_asset
-    pairs = v.crossJoin(side)
+    n_assets = per_asset.count()
+    if n_assets <= max_broadcast:
+        pairs = v.crossJoin(F.broadcast(per_asset))
+    else:
+        # One row per glider: ranking them is a small job; each batch is broadcast on its own.
+        ranked = materialize(per_asset.withColumn(
+            "_batch", F.floor((F.dense_rank().over(Window.orderBy("asset")) - 1) / max_broadcast)))
+        batches = [v.crossJoin(F.broadcast(ranked.filter(F.col("_batch") == i).drop("_batch")))
+                   for i in range(-(-n_assets // max_broadcast))]
+        pairs = reduce(DataFrame.unionByName, batches)
     d = F.array_min(F.transform("segs", lambda s: T.planar_segment_km(
         F.col("lat"), F.col("lon"), s["lat1"], s["lon1"], s["lat2"], s["lon2"])))
     return pairs.select("mmsi", "asset", "reach_km", d.alias("min_km")) \

@@ -107,3 +107,12 @@ def test_threat_log_has_no_repeats(spark, sf001):
     keys = [tuple(r) for r in log.select(*threats.LOG_KEY).collect()]
     assert len(keys) == len(set(keys))
     assert all(r.threat_class in T.LOGGED_CLASSES for r in log.collect())
+
+
+def test_reach_pairs_same_in_broadcast_batches(spark, sf001):
+    from conftest import rows_of_spark
+    from seatrack.plans.threats import reach_intersects_plan
+    whole = reach_intersects_plan(spark, sf001)
+    batched = reach_intersects_plan(spark, sf001, max_broadcast=3)
+    assert whole.count() > 0
+    assert rows_of_spark(batched) == rows_of_spark(whole)

@@ -16,7 +16,7 @@ from seatrack.functions.geo import ddmm_to_degrees
 from seatrack.functions.sql import nan_safe
 from seatrack.operators.series import (as_of_neighbours, carried_forward, interpolated, nan_to_null,
                                        present_points, row_positions, sensor_points, valid_samples,
-                                       valid_time, with_adjacent, with_neighbours, with_previous_time)
+                                       valid_time, with_adjacent, with_previous_time)
 from seatrack.session import utc
 from seatrack.sources.tables import read_table
 

@@ -196,10 +196,10 @@ def qc_density_inversion(spark: SparkSession, base: str, suspect: float = -0.03,
     rows = series_rows(_science(spark, base))
     rows = rows.withColumn("density", density(F.col("salinity"), F.col("temperature"), F.col("depth")))
     nb = _neighbours(rows, ["density", "depth"], before=1, after=1)
+    # The step into this row, and the step into the next one (which flags this row too).
     step = F.signum(F.col("depth") - F.col("depth_m1")) * (F.col("density") - F.col("density_m1"))
-    nb = nb.withColumn("_step", step)
-    nb2 = with_neighbours(nb.drop("_pos", "_n", *[c for c in nb.columns if c.endswith(("_m1", "_p1"))]),
-                          ["asset"], "t", ["t"], ["_step"], before=0, after=1)
+    step_next = F.signum(F.col("depth_p1") - F.col("depth")) * (F.col("density_p1") - F.col("density"))
+    nb2 = nb.withColumns({"_step": step, "_step_p1": step_next})
 
     def level(s: Column) -> Column:
         return F.when(s < fail, qc.FAIL).when(s < suspect, qc.SUSPECT).when(s.isNotNull(), qc.PASS)

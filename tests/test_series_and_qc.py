@@ -245,3 +245,28 @@ def test_iqr_mask(spark, sf001, series_pdf):
         masked = ~np.isnan(v) & ((v < lo) | (v > hi))
         for tm, m in zip(g.time, masked):
             assert got[(asset, tm)] == (bool(m), int(masked.sum()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_density_inversion_matches_brute_force(spark, data_root, scale):
+    from seatrack.functions.seawater import density
+    base = os.path.join(data_root, scale)
+    rows = science.series_rows(spark.read.parquet(os.path.join(base, "science_series.parquet")))
+    rows = rows.withColumn("density", density(F.col("salinity"), F.col("temperature"), F.col("depth")))
+    pdf = rows.select("asset", "time", "depth", "density").toPandas()
+    got = _flags(science.qc_density_inversion(spark, base))
+
+    def level(s):
+        return 0 if not s < math.inf else (4 if s < -0.1 else 3 if s < -0.03 else 1)
+
+    checked = 0
+    for asset, g in pdf.groupby("asset"):
+        g = g.sort_values("time").reset_index(drop=True)
+        dens, depth = g.density.to_numpy(dtype=float), g.depth.to_numpy(dtype=float)
+        steps = [math.nan] + [np.sign(depth[i] - depth[i - 1]) * (dens[i] - dens[i - 1]) for i in range(1, len(g))]
+        for i, t in enumerate(g.time):
+            worst = max(level(steps[i]), level(steps[i + 1]) if i + 1 < len(g) else 0)
+            want = 9 if math.isnan(dens[i]) else (2 if worst == 0 else worst)
+            assert got[(asset, pd.Timestamp(t).to_pydatetime(), "density")] == want
+            checked += 1
+    assert checked == len(got)

@@ -281,7 +281,7 @@ def median3(a: Column, b: Column, c: Column) -> Column:
 
 
 def despiked(series: DataFrame, value: str = "value") -> DataFrame:
-    nb = with_neighbours(series, ["asset"], "t", ["t"], [value], 1, 1)
+    nb = with_adjacent(series, ["asset"], "t", [value])
     a, b, c = F.col(f"{value}_m1"), F.col(value), F.col(f"{value}_p1")
     # least and greatest skip nulls, so a missing neighbour must null the baseline explicitly.
     base_ = F.when(a.isNotNull() & b.isNotNull() & c.isNotNull(), median3(a, b, c))

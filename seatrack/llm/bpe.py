@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from seatrack.sources.tables import read_table
 
 FAR = np.int64(2) ** 40          # later than every merge
-KNOWN = 400_000                  # encodings that a worker remembers before it starts afresh
+KNOWN = 1_000_000                # encodings that a worker remembers before it starts afresh
 LONG = 64                        # bytes of a word from which it is merged on its own
 END = 256                        # the end of a word, as a symbol beside the 256 bytes
 SLICE_CHARS = 1 << 21            # characters encoded at a time

@@ -22,13 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.llm import sketch
-from seatrack.llm.components import connected_components, groups
+from seatrack.llm.components import connected_components, dealt, groups
 from seatrack.llm.shingles import mix, shingle_sets, slices, words
 from seatrack.session import materialize
 from seatrack.sources.tables import read_table
 
-SPREAD, MOST_BLOCKS, BLOCK = 128, 24, 4096      # documents of a block: from SPREAD on a cluster is dealt out; BLOCK at most
-
 
 def text_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     for i, j, data, rows in slices(column):
@@ -89,12 +87,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     hubs = keyed.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("far")).where("hub < far").drop("far")
     clusters = materialize(connected_components(keyed.join(hubs, "key").select(F.col("rep").alias("a"), F.col("hub").alias("b"))))
 
-    sizes = clusters.groupBy("root").agg(F.count("*").alias("m"))
-    blocks = F.greatest(F.least(F.ceil(F.col("m") / SPREAD), F.lit(MOST_BLOCKS)), F.ceil(F.col("m") / BLOCK)).cast("int")
-    dealt = (clusters.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.col("node").alias("doc_id"), "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block"))
-    tasks = docs.join(dealt, "doc_id").repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "block", "doc_id")
+    members = dealt(clusters, ["root"]).withColumnRenamed("node", "doc_id")
+    tasks = docs.join(members, "doc_id").repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "block", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["root", "i", "j"]):

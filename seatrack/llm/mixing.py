@@ -35,7 +35,7 @@ def _share(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, total: float | None, weights: dict[str, float], smoothing: float, max_epochs: int) -> DataFrame:
     """Add ``budget`` in tokens to each leaf (domain, lang, source, tokens)."""
-    weight: Column = F.col("tokens") ** smoothing
+    weight: Column = F.greatest("tokens", F.lit(1)) ** smoothing
     if weights:
         given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
         weight = F.coalesce(F.try_element_at(given, "name"), weight)

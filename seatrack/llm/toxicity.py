@@ -44,8 +44,9 @@ class Index:
         silent = ~vectors.any(1)
         self.silent = (toxic[silent].sum() + 0.5 * toxic.mean()) / (silent.sum() + 0.5) if len(ids) else 0.0
         # Examples with the same strongest term stand together, which keeps the blocks' greatest weights apart.
-        by = np.lexsort((vectors.max(1), vectors.argmax(1)))
-        by = by[~silent[by]]
+        by = np.flatnonzero(~silent)
+        if len(by):
+            by = by[np.lexsort((vectors[by].max(1), vectors[by].argmax(1)))]
         self.ids, self.toxic = ids[by], toxic[by].astype(float)
         self.blocks = []
         for a in range(0, len(by), BLOCK):

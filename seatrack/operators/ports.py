@@ -137,19 +137,26 @@ def match_codes(destinations: DataFrame, codes: DataFrame, keep: int = 3) -> Dat
                       F.coalesce(F.size("_k"), F.lit(0)).cast("int").alias("n_codes"))
 
 
-def match_names(texts: DataFrame, aliases: DataFrame, max_words: int = 6, keep: int = 3) -> DataFrame:
+def match_names(texts: DataFrame, aliases: DataFrame, keep: int = 3) -> DataFrame:
     """First port names or aliases written in each text, as whole words, left to right.
 
     Word n-grams of the normalised text are looked up against the alias table;
-    at one start the lowest gazetteer row wins, not the longest name.
+    at one start the lowest gazetteer row wins, not the longest name.  Aliases have lost
+    the hyphens of their names (SAINTMALO), so words that a hyphen joins in the text are
+    also looked up as one.
     """
+    max_words = aliases.agg(F.max(F.size(F.split("alias", " ")))).first()[0] or 1
+    # A part of a hyphenated name adds a word that the alias doesn't have.
+    max_words = F.lit(max_words) + F.size(F.split("destination", "-")) - 1
     norm = F.trim(F.regexp_replace(F.regexp_replace(F.upper("destination"), r"[^A-Z ]", " "), r"\s+", " "))
     words = texts.select("destination", F.split(norm, " ").alias("_w"))
     grams = words.select("destination", "_w", F.posexplode("_w").alias("i", "_x")).drop("_x")
-    grams = grams.select("destination", "i", F.explode(F.sequence(F.lit(1), F.lit(max_words))).alias("k"), "_w")
+    grams = grams.select("destination", "i", F.explode(F.sequence(F.lit(1), max_words)).alias("k"), "_w")
     grams = grams.filter(F.col("i") + F.col("k") <= F.size("_w")).select(
         "destination", F.col("i").cast("int").alias("s"), (F.col("i") + F.col("k")).cast("int").alias("e"),
-        F.array_join(F.slice("_w", F.col("i") + 1, F.col("k")), " ").alias("alias"))
+        F.slice("_w", F.col("i") + 1, F.col("k")).alias("_g"))
+    hyphened = F.when((F.size("_g") > 1) & F.upper("destination").contains(F.array_join("_g", "-")), F.array_join("_g", ""))
+    grams = grams.select("destination", "s", "e", F.explode(F.array_compact(F.array(F.array_join("_g", " "), hyphened))).alias("alias"))
     hits = grams.join(F.broadcast(aliases.select("alias", "row_num", "locode")), "alias")
     per = hits.groupBy("destination").agg(F.array_sort(F.collect_list(F.struct(
         "s", "e", F.col("row_num").alias("r"), F.col("locode").alias("code")))).alias("_c"))

@@ -65,6 +65,10 @@ def write_keyed_json(df: DataFrame, key: str, path: str) -> str:
     return path
 
 
+# A measure that hardly changes reaches its target beyond any calendar (about 7,000 years): no forecast then.
+LONGEST_WAIT_S = 2.2e11
+
+
 def battery_forecast(recs: DataFrame, targets: dict[str, float] = BATTERY_TARGETS,
                      lookback_s: float = FORECAST_LOOKBACK_S) -> DataFrame:
     """Time-weighted recent slope of each battery measure and when it reaches its target.
@@ -95,8 +99,9 @@ def battery_forecast(recs: DataFrame, targets: dict[str, float] = BATTERY_TARGET
                      slope.alias("slope_per_s"), tgt[F.col("sensor")].alias("_target"))
     need = F.col("_target") - F.col("last_value")
     ok = F.col("slope_per_s").isNotNull() & (F.col("slope_per_s") != 0) & (F.col("slope_per_s") * need > 0)
-    reach = F.timestamp_micros(F.unix_micros("last_ts") + F.ceil(need / F.col("slope_per_s")).cast("long") * 1000000)
-    return out.withColumn("reach_ts", F.when(ok, reach)).drop("_target")
+    wait = F.try_divide(need, F.col("slope_per_s"))
+    reach = F.timestamp_micros(F.unix_micros("last_ts") + F.ceil(wait).cast("long") * 1000000)
+    return out.withColumn("reach_ts", F.when(ok & (wait < LONGEST_WAIT_S), reach)).drop("_target")
 
 
 def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -139,8 +144,8 @@ def widened_range(series: DataFrame, nominal: dict[str, tuple[float, float]] = N
 
     The start value is the first valid sample and the end value the last; when the
     first two (or last two) valid samples differ by ``jump`` or more, the end value
-    is taken as the less extreme of the pair, so one jumpy sample at either end does
-    not stretch the axis.
+    is taken as the less extreme of the pair: the smaller one at the upper end of the
+    range, the larger one at the lower end.  One jumpy sample doesn't stretch the axis.
     """
     valid = series.filter(F.col("value").isNotNull())
     w_up = Window.partitionBy("asset", "sensor").orderBy("ts")
@@ -153,16 +158,14 @@ def widened_range(series: DataFrame, nominal: dict[str, tuple[float, float]] = N
         F.max(F.when(F.col("dn") == 2, F.col("value"))).alias("l1"),
         F.max(F.when(F.col("dn") == 1, F.col("value"))).alias("l2"))
 
-    def end(a: Column, b: Column) -> Column:
-        # a is the outermost sample; b its neighbour.  The less extreme of a jumpy pair
-        # is the one nearer the other end of the series.
-        return F.when(b.isNotNull() & (F.abs(a - b) >= jump),
-                      F.when(F.abs(a - F.col("_mid")) <= F.abs(b - F.col("_mid")), a).otherwise(b)).otherwise(a)
+    def end(a: str, b: str, c: str, d: str) -> Column:
+        # a is the outermost sample, b its neighbour; c and d are those at the other end of the series.
+        upper = F.col(a) + F.col(b) >= F.col(c) + F.coalesce(F.col(d), F.col(c))
+        return F.when(F.abs(F.col(a) - F.col(b)) >= jump, F.when(upper, F.least(a, b)).otherwise(F.greatest(a, b))).otherwise(F.col(a))
 
     lo_map = F.create_map(*[x for n, (lo, _) in nominal.items() for x in (F.lit(n), F.lit(lo))])
     hi_map = F.create_map(*[x for n, (_, hi) in nominal.items() for x in (F.lit(n), F.lit(hi))])
-    g = g.withColumn("_mid", (F.col("f1") + F.col("l2")) / 2)
-    start, stop = end(F.col("f1"), F.col("f2")), end(F.col("l2"), F.col("l1"))
+    start, stop = end("f1", "f2", "l2", "l1"), end("l2", "l1", "f1", "f2")
     lo = F.least(F.coalesce(F.try_element_at(lo_map, F.col("sensor")), start), start, stop)
     hi = F.greatest(F.coalesce(F.try_element_at(hi_map, F.col("sensor")), start), start, stop)
     return g.select("asset", "sensor", start.alias("start_value"), stop.alias("end_value"),

@@ -133,19 +133,24 @@ def sensor_cardinality(spark: SparkSession, base: str) -> DataFrame:
     Distinct values are found by aggregation; only sensors with at most ten of
     them have their values collected, so no list grows with the data.
     """
-    s = _samples(spark, base).filter(~F.isnan("value"))
-    pairs = s.groupBy("sensor", "value").agg(F.count("*").alias("_c"))
-    card = pairs.groupBy("sensor").agg(F.sum("_c").alias("n_values"), F.count("*").alias("n_distinct"))
-    few = card.filter(F.col("n_distinct") <= MAX_LISTED_VALUES).select("sensor")
-    lists = (pairs.join(few, "sensor", "left_semi").groupBy("sensor")
+    return cardinality(_samples(spark, base))
+
+
+def cardinality(samples: DataFrame) -> DataFrame:
+    """The same for any samples; NaN is no value, but a sensor that has nothing else is still listed, with none."""
+    value = F.nanvl("value", F.lit(None).cast("double"))
+    pairs = samples.select("sensor", value.alias("value")).groupBy("sensor", "value").agg(F.count("value").alias("_c"))
+    card = pairs.groupBy("sensor").agg(F.sum("_c").alias("n_values"), F.count("value").alias("n_distinct"))
+    few = card.filter(F.col("n_distinct").between(1, MAX_LISTED_VALUES)).select("sensor")
+    lists = (pairs.filter(F.col("value").isNotNull()).join(few, "sensor", "left_semi").groupBy("sensor")
              .agg(F.sort_array(F.collect_list("value")).alias("distinct_values")))
     return card.join(lists, "sensor", "left").select("sensor", "n_values", "n_distinct", "distinct_values")
 
 
 SENSOR_CARDINALITY_SQL = nan_safe("""
-SELECT sensor, count(*) AS n_values, count(DISTINCT value) AS n_distinct,
-       CASE WHEN count(DISTINCT value) <= 10 THEN list_sort(list(DISTINCT value)) END AS distinct_values
-FROM glider_samples WHERE NOT isnan(value) GROUP BY sensor""")
+SELECT sensor, count(v) AS n_values, count(DISTINCT v) AS n_distinct,
+       CASE WHEN count(DISTINCT v) BETWEEN 1 AND 10 THEN list_sort(list(DISTINCT v) FILTER (WHERE v IS NOT NULL)) END AS distinct_values
+FROM (SELECT sensor, CASE WHEN NOT isnan(value) THEN value END AS v FROM glider_samples) GROUP BY sensor""")
 
 
 def _micros(ts):

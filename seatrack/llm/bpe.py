@@ -19,7 +19,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ SLICE_CHARS = 1 << 21            # characters encoded at a time
 # Contractions, runs of letters, single numerals, and runs of anything else but white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Python also counts these as white space when it splits a string; the pattern above doesn't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 @lru_cache(1)
@@ -50,6 +50,25 @@ def _byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class Numbers(dict[str, int]):
+    """Numbers strings in the order in which they are first asked for."""
+
+    def __missing__(self, text: str) -> int:
+        self[text] = i = len(self)
+        return i
+
+
+def offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def gather(flat: np.ndarray, begin: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists numbered ``which``, one after another, and their sizes; list i is flat[begin[i]:begin[i + 1]]."""
+    sizes = begin[which + 1] - begin[which]
+    to = offsets(sizes)
+    return flat[np.arange(to[-1]) + np.repeat(begin[which] - to[:-1], sizes)], sizes
+
+
 class WordBpe:
     """One vocabulary with its merge rules as arrays indexed by token id."""
 
@@ -64,7 +83,7 @@ class WordBpe:
         for text, i in chain(self.ids.items(), self.specials.items()):
             self.texts[i] = text
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self._forget()
 
         self.rules: dict[tuple[int, int], tuple[int, int]] = {}
         self.left, self.right = np.arange(size), np.arange(size)
@@ -206,14 +225,20 @@ class WordBpe:
                     heapq.heappush(heap, (rules[p][0], k, *p))
         return [t for t in ids if t >= 0]
 
-    def _encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Propose, test all adjacent pairs at once, merge what fails; words of one length are handled together."""
-        out, by_length = {}, {}
-        for w in words:
-            by_length.setdefault(len(b := w.encode()), []).append((w, b))
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, one after another, and the number of ids of each.
+
+        Propose, test all adjacent pairs at once, merge what fails; words of one length are handled together.
+        """
+        by_length, order, parts, sizes = {}, [], [], []
+        for i, w in enumerate(words):
+            by_length.setdefault(len(b := w.encode()), []).append((i, b))
         for n, group in by_length.items():
+            order += [i for i, _ in group]
             if n > LONG:
-                out.update((w, tuple(self._merge_long(b))) for w, b in group)
+                long = [self._merge_long(b) for _, b in group]
+                parts += long
+                sizes.append(list(map(len, long)))
                 continue
             rows = np.frombuffer(b"".join(b for _, b in group), np.uint8).reshape(-1, n)
             ids = self._propose(rows)
@@ -222,17 +247,28 @@ class WordBpe:
             pairs, which = np.unique(ids[row, at] * self.size + ids[row, at + 1], return_inverse=True)
             fine[row[~self._no_crossing(pairs // self.size, pairs % self.size)[which]]] = False
             ids[~fine] = self._merge_rows(rows[~fine])
-            sizes = (ids >= 0).sum(1).tolist()
-            out.update((w, tuple(r[:k])) for (w, _), r, k in zip(group, ids.tolist(), sizes))
-        return out
+            parts.append(ids[ids >= 0])
+            sizes.append((ids >= 0).sum(1))
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        return gather(np.concatenate(parts).astype(np.uint32), offsets(np.concatenate(sizes)), np.argsort(order))
+
+    def _forget(self) -> None:
+        """Start the memory of chunks afresh, with the special tokens only."""
+        self.known = Numbers(zip(self.specials, range(len(self.specials))))
+        self.flat, self.begin = np.array([*self.specials.values()], np.uint32), np.arange(len(self.specials) + 1)
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks (what stands between white space) and remember them."""
         # Lower-casing is by character: a final capital sigma becomes the ordinary small one.
         text = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower()
-        split = [[c] if c.isalpha() else WORD.findall(c) for c in text.split("\n")]
-        ids = self._encode_words(list(set(chain.from_iterable(split))))
-        self.known.update((c, ids[ws[0]] if len(ws) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, ws)))) for c, ws in zip(chunks, split))
+        split = [(c,) if c.isalpha() else WORD.findall(c) for c in text.split("\n")]
+        counts, words = np.fromiter(map(len, split), np.int64, len(split)), Numbers()
+        which = np.fromiter(map(words.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        ids, sizes = self._encode_words(list(words))
+        ids, sizes = gather(ids, offsets(sizes), which)
+        self.flat = np.concatenate([self.flat, ids])
+        self.begin = np.concatenate([self.begin, self.begin[-1] + offsets(sizes)[offsets(counts)[1:]]])
 
     def _chunks(self, text: str) -> list[str]:
         """Pieces of a text that encode on their own.
@@ -242,20 +278,19 @@ class WordBpe:
         if any(s in text for s in self.specials):
             parts = self.special_pattern.split(text)
             return [c for k, part in enumerate(parts) for c in ([part] if k % 2 else self._chunks(part))]
-        return regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
+        return regex.split(r"\s+", text) if any(s in text for s in SEPARATORS) else text.split()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and the number of ids of each text."""
-        chunks = list(map(self._chunks, texts))
         if len(self.known) > KNOWN:
-            self.known.clear()
-        self.known.update((s, (i,)) for s, i in self.specials.items())
-        new = set(chain.from_iterable(chunks)).difference(self.known)
-        if new:
-            self._learn(list(new))
-        tokens = [list(chain.from_iterable(map(self.known.__getitem__, cs))) for cs in chunks]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        return np.fromiter(chain.from_iterable(tokens), np.uint32, int(sizes.sum())), sizes
+            self._forget()
+        chunks, before = list(map(self._chunks, texts)), len(self.known)
+        counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64, int(counts.sum()))
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
+        ids, sizes = gather(self.flat, self.begin, which)
+        return ids, np.diff(offsets(sizes)[offsets(counts)])
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' own strings, separated by a space: this kind of file has no decoder that would join them."""

@@ -8,7 +8,9 @@ matter of one look-up and a short count of bits, so any token is read without de
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -19,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatrack.llm.bpe import WordBpe, read_spec, slices
+from seatrack.llm.bpe import WordBpe, offsets, read_spec, slices
 from seatrack.session import scratch_path
 from seatrack.sources.tables import read_table
 
@@ -76,24 +78,34 @@ class Codes:
 
 
 class LibraryBpe(WordBpe):
-    """The same division into remembered pieces, with the ``tokenizers`` library encoding the new ones."""
+    """The same division into remembered words, with the ``tokenizers`` library encoding the new ones."""
 
     def __init__(self, spec: bytes):
-        import json
-        import re
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(spec)
         self.library.no_padding()
         self.library.no_truncation()
-        self.specials = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
+        spec = json.loads(spec)
+        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
-        self.known = {}
+        vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for text, i in vocabulary.items() if text.endswith(end)]] = True
+        self._forget()
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words go to the library as one text; the tokens that close a word part the ids again."""
+        def ids(texts: list[str]) -> list[np.ndarray]:
+            return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        self.known.update(zip(chunks, (tuple(e.ids) for e in self.library.encode_batch(chunks, add_special_tokens=False))))
+        flat, = ids([" ".join(words)])
+        ends = np.flatnonzero(self.closes[flat]) + 1
+        if len(ends) != len(words):                                 # the library divides a word further
+            each = ids(words)
+            return np.concatenate(each), np.array(list(map(len, each)))
+        return flat, np.diff(ends, prepend=0)
 
 
 @lru_cache(1)
@@ -145,21 +157,29 @@ def part_starts(files: DataFrame) -> DataFrame:
     return files.sparkSession.createDataFrame([(p, s) for (p, _), s in zip(sums, starts)], "part int, start long")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's doc_id, start (ids of all documents before it), and ids, its end id included."""
+def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each segment: its doc_ids, the ids before each document, where each begins in the segment, and the ids."""
+    for batch in batches:
+        for r in range(batch.num_rows):
+            row = {c: batch.column(c)[r] for c in batch.schema.names}
+            at = offsets(row["sizes"].values.to_numpy())
+            ids = Codes(*(row[c].as_py() for c in ("chunks", "bitmaps", "directories"))).read(0, int(at[-1]))
+            yield row["doc_ids"].values, row["start"].as_py() + row["first"].as_py() + at[:-1], at, ids
+
+
+def placed(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments with the number of ids before their part."""
     files = spark.read.parquet(folder)
+    return files.join(F.broadcast(part_starts(files)), "part")
 
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's doc_id, start (ids of all documents before it), and ids, its end id included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(batch.num_rows):
-                row = {c: batch.column(c)[r] for c in batch.schema.names}
-                sizes = row["sizes"].values.to_numpy()
-                at = np.concatenate([[0], np.cumsum(sizes)])
-                ids = Codes(*(row[c].as_py() for c in ("chunks", "bitmaps", "directories"))).read(0, int(at[-1]))
-                starts = pa.array(row["start"].as_py() + row["first"].as_py() + at[:-1])
-                yield pa.RecordBatch.from_arrays([row["doc_ids"].values, starts, pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))], ["doc_id", "start", "ids"])
+        for names, starts, at, ids in documents_of(batches):
+            yield pa.RecordBatch.from_arrays([names, pa.array(starts), pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))], ["doc_id", "start", "ids"])
 
-    return files.join(F.broadcast(part_starts(files)), "part").mapInArrow(run, "doc_id long, start long, ids array<int>")
+    return placed(spark, folder).mapInArrow(run, "doc_id long, start long, ids array<int>")
 
 
 def token_at(spark: SparkSession, folder: str, position: int) -> int:
@@ -177,8 +197,8 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(read_table(spark, folder, "documents"), files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy() for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(map(len, ids), pa.int64()), pa.array([crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+        for names, starts, at, ids in documents_of(batches):
+            sums = [crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(at[:-1], at[1:])]
+            yield pa.RecordBatch.from_arrays([names, pa.array(starts), pa.array(np.diff(at)), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return read_token_files(spark, files).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed(spark, files).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

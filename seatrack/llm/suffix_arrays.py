@@ -7,7 +7,7 @@ import numpy as np
 from seatrack.llm.shingles import Powers, byte_codes, mix, running
 
 CODES = byte_codes((), fold=())[1]
-LANE = 1024                                # positions that one lane of the common-prefix pass goes through
+LANE = 128                                 # positions that one lane of the common-prefix pass goes through
 
 
 def words_at(text: np.ndarray) -> np.ndarray:

@@ -111,16 +111,19 @@ def implied_regions(vessels: DataFrame, rules=TRANSIT_RULES) -> DataFrame:
     return out.filter(F.col("r").isNotNull()).select("mmsi", F.col("r").alias("region")).distinct()
 
 
-def region_pairs(vessels: DataFrame, asset_regions: DataFrame) -> DataFrame:
-    """(mmsi, asset) sharing a region under the in / bound-for / transit rules."""
-    ar = asset_regions.select("asset", F.explode("regions").alias("region"))
-    return implied_regions(vessels).join(ar, "region").select("mmsi", "asset").distinct()
+def region_sharers(vessels: DataFrame, asset_regions: DataFrame) -> DataFrame:
+    """(mmsi) of vessels that share a region with any asset under the in / bound-for / transit rules.
+
+    The assets' regions are a handful of names, so no vessel is paired with the assets of its region.
+    """
+    watched = asset_regions.select(F.explode("regions").alias("region")).distinct()
+    return implied_regions(vessels).join(watched, "region", "left_semi").select("mmsi").distinct()
 
 
-def scored_pairs(vessels: DataFrame, assets: DataFrame, plans: DataFrame, asset_regions: DataFrame) -> DataFrame:
-    """Every (vessel, asset) pair of class 1 or above from distance, plan contact or regions.
+def scored_pairs(vessels: DataFrame, assets: DataFrame, plans: DataFrame) -> DataFrame:
+    """The (vessel, asset) pairs that distance or plan contact brings together, with their class.
 
-    ``vessels``: mmsi, lat, lon, sog, reach_km, region, dest_regions.
+    ``vessels``: mmsi, lat, lon, sog, reach_km.
     ``assets``: asset, lat, lon (latest position).  Returns mmsi, asset,
     distance_km (null when not near), threat_class.
     """
@@ -128,11 +131,9 @@ def scored_pairs(vessels: DataFrame, assets: DataFrame, plans: DataFrame, asset_
     near = within_radius_pairs(v.select("mmsi", "lat", "lon", "reach_km", "_radius"), assets, "_radius") \
         .select("mmsi", "asset", "distance_km")
     touch = touching_plans(vessels.select("mmsi", "lat", "lon", "reach_km"), plans).select("mmsi", "asset")
-    share = region_pairs(vessels, asset_regions)
-    keys = near.select("mmsi", "asset").unionByName(touch).unionByName(share).distinct()
+    keys = near.select("mmsi", "asset").unionByName(touch).distinct()
     j = (keys.join(near, ["mmsi", "asset"], "left")
          .join(touch.withColumn("touches", F.lit(True)), ["mmsi", "asset"], "left")
-         .join(share.withColumn("shares", F.lit(True)), ["mmsi", "asset"], "left")
          .join(vessels.select("mmsi", "sog", "reach_km"), "mmsi"))
     d = F.col("distance_km")
     cls = (F.when(F.col("mmsi").isin(VIP_MMSI), 99)
@@ -140,14 +141,17 @@ def scored_pairs(vessels: DataFrame, assets: DataFrame, plans: DataFrame, asset_
            .when(F.col("sog") == 0, 4)
            .when((F.col("reach_km") > 0) & (d < F.col("reach_km")), 3)
            .when(F.coalesce("touches", F.lit(False)), 2)
-           .when(F.coalesce("shares", F.lit(False)), 1)
            .otherwise(0))
     return j.select("mmsi", "asset", "distance_km", cls.alias("threat_class"))
 
 
-def vessel_class(vessels: DataFrame, pairs: DataFrame, n_assets: Column | None = None) -> DataFrame:
-    """Highest class per vessel over all assets; stationary and VIP vessels need no pair."""
-    best = pairs.groupBy("mmsi").agg(F.max("threat_class").alias("_best"))
+def vessel_class(vessels: DataFrame, pairs: DataFrame, sharers: DataFrame, n_assets: Column | None = None) -> DataFrame:
+    """Highest class per vessel over all assets; stationary and VIP vessels need no pair.
+
+    ``sharers`` (mmsi) are in a region of an asset, which alone makes class 1.
+    """
+    best = (pairs.select("mmsi", "threat_class").unionByName(sharers.select("mmsi", F.lit(1).alias("threat_class")))
+            .groupBy("mmsi").agg(F.max("threat_class").alias("_best")))
     j = vessels.join(best, "mmsi", "left")
     cls = (F.when(F.col("mmsi").isin(VIP_MMSI), 99)
            .when(F.col("_best") == 5, 5)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ MAX_BROADCAST_ASSETS = 10_000
 
 
 class Inputs:
-    """The raw tables a scoring run reads, scanned once and shared by its steps."""
+    """The raw tables a scoring run reads; what is derived from them is written at its first use and shared."""
 
     def __init__(self, spark: SparkSession, base: str):
         utc(spark)
@@ -35,11 +35,19 @@ class Inputs:
         self.updates = read_table(spark, base, "vessel_updates")
         self.codes = read_table(spark, base, "port_codes")
         self.index = read_table(spark, base, "port_index")
-        # Surfacing records and current plans are per-glider tables, small next to the reports.
-        self.records = materialize(surfacing_records(read_table(spark, base, "surfacing_logs")))
-        self.plans = materialize(waypoints(current_plan_files(read_table(spark, base, "goto_files"))))
+        self.logs = read_table(spark, base, "surfacing_logs")
+        self.goto_files = read_table(spark, base, "goto_files")
         self._state: dict = {}
 
+    # Surfacing records and current plans are per-glider tables, small next to the reports.
+    @cached_property
+    def records(self) -> DataFrame:
+        return materialize(surfacing_records(self.logs))
+
+    @cached_property
+    def plans(self) -> DataFrame:
+        return materialize(waypoints(current_plan_files(self.goto_files)))
+
 
 def vessel_state(inp: Inputs, as_of: datetime = AS_OF, with_destinations: bool = True) -> DataFrame:
     """Active vessels at ``as_of``: latest report, reach, region, metadata and destination regions."""
@@ -75,17 +83,17 @@ def glider_state(inp: Inputs, as_of: datetime = AS_OF):
     return latest, plans, asset_regions(points)
 
 
-def threat_pairs(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:
-    v = vessel_state(inp, as_of)
-    assets, plans, regions = glider_state(inp, as_of)
-    return materialize(T.scored_pairs(v, assets, plans, regions)), v, assets
+def threat_pairs(v: DataFrame, assets: DataFrame, plans: DataFrame) -> DataFrame:
+    return materialize(T.scored_pairs(v, assets, plans))
 
 
 def snapshot(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:
     """One row per active vessel with paths, reach, type label and highest class over all gliders."""
-    pairs, v, assets = threat_pairs(inp, as_of)
+    v = vessel_state(inp, as_of)
+    assets, plans, regions = glider_state(inp, as_of)
+    pairs = threat_pairs(v, assets, plans)
     n_assets = assets.agg(F.count("*")).scalar()
-    scored = T.with_style(T.vessel_class(v, pairs, n_assets))
+    scored = T.with_style(T.vessel_class(v, pairs, T.region_sharers(v, regions), n_assets))
     past = track_paths(active_reports(inp.reports.filter(event_time_cmp(inp.reports, "<=", as_of)), as_of)) \
         .withColumnRenamed("path", "past_path")
     ahead = predicted_path(F.col("lat"), F.col("lon"), F.col("sog"), F.col("cog"), F.col("rot"))
@@ -103,7 +111,9 @@ def threat_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def log_rows(inp: Inputs, as_of: datetime = AS_OF) -> DataFrame:
     """Vessel-glider pairs of the logged classes with the glider's name and position."""
-    pairs, v, assets = threat_pairs(inp, as_of)
+    v = vessel_state(inp, as_of, with_destinations=False)      # no logged class depends on regions
+    assets, plans, _ = glider_state(inp, as_of)
+    pairs = threat_pairs(v, assets, plans)
     logged = pairs.filter(F.col("threat_class").isin(T.LOGGED_CLASSES))
     a = assets.select(F.col("asset").alias("glider_name"), F.col("lat").alias("glider_latest_lat"),
                       F.col("lon").alias("glider_latest_lon"))

@@ -85,7 +85,7 @@ def test_near_pairs_equal_all_pairs(spark, sf001):
         a.select("asset", F.col("lat").alias("alat"), F.col("lon").alias("alon")))
     d = haversine_km("lat", "lon", "alat", "alon")
     brute = {(r.mmsi, r.asset) for r in every.filter(d < F.greatest("reach_km", F.lit(10.0))).collect()}
-    pairs = T.scored_pairs(v, a, inp.plans, spark.createDataFrame([], "asset string, regions array<string>"))
+    pairs = T.scored_pairs(v, a, inp.plans)
     grid = {(r.mmsi, r.asset) for r in pairs.filter(F.col("distance_km").isNotNull()).collect()}
     assert grid == brute
     assert isinstance(got, set)
@@ -116,3 +116,18 @@ def test_reach_pairs_same_in_broadcast_batches(spark, sf001):
     batched = reach_intersects_plan(spark, sf001, max_broadcast=3)
     assert whole.count() > 0
     assert rows_of_spark(batched) == rows_of_spark(whole)
+
+
+def test_class_of_each_rule(spark):
+    """Made-up vessels around one glider with a plan: near, in reach, plan contact, region only, at rest, far away."""
+    vessels = spark.createDataFrame([
+        (1, 60.0, 20.05, 5.0, 9.0, "A", []), (2, 60.0, 20.4, 20.0, 40.0, "B", []),
+        (3, 61.0, 20.3, 10.0, 20.0, "B", []), (4, 70.0, 5.0, 1.0, 2.0, "B", ["A"]),
+        (5, 70.0, 5.0, 0.0, 0.0, "A", []), (6, 70.0, 5.0, 1.0, 2.0, "B", None)],
+        "mmsi long, lat double, lon double, sog double, reach_km double, region string, dest_regions array<string>")
+    assets = spark.createDataFrame([("g", 60.0, 20.0)], "asset string, lat double, lon double")
+    plans = spark.createDataFrame([("g", 0, 61.0, 20.0), ("g", 1, 61.2, 20.0)], "asset string, seq int, lat double, lon double")
+    regions = spark.createDataFrame([("g", ["A"])], "asset string, regions array<string>")
+    pairs = T.scored_pairs(vessels, assets, plans)
+    scored = T.vessel_class(vessels, pairs, T.region_sharers(vessels, regions))
+    assert {r.mmsi: r.threat_class for r in scored.collect()} == {1: 5, 2: 3, 3: 2, 4: 1, 5: 4, 6: 0}

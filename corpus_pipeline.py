@@ -6,6 +6,7 @@ Each stage takes the documents that the one before it kept.  All but the last re
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatrack.llm import bpe, mixing, near_duplicates, repeated_passages, toxicity
 from seatrack.session import materialize
@@ -15,16 +16,21 @@ TOXIC = 0.7
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score below ``TOXIC``, learned from the table ``labels`` outside its held-out third."""
+    """Rows whose text scores below ``TOXIC``, learned from the table ``labels`` outside its held-out third."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
-    scores = toxicity.score(docs, labels).where(f"score >= {TOXIC}").select("doc_id").distinct()
-    return docs.join(scores, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.score(docs, labels, docs.columns).where(F.col("score") < TOXIC).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, on five-word shingles."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, on five-word shingles: that of the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id may be missing or stand for several texts.
+    """
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+    found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

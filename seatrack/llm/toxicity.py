@@ -9,12 +9,13 @@ examples themselves, each judged by the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatrack.llm.shingles import byte_codes, slices, words
 from seatrack.session import materialize
@@ -126,8 +127,8 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
     return Index(np.array([t.term for t in terms], np.int64).view(np.uint64), idf, counts, np.array([r.doc_id for r in rows], np.int64), np.array([r.toxic for r in rows], float))
 
 
-def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, ``score`` (0 to 1, higher: more likely toxic) and ``evidence``, the doc_ids of the nearest examples.
+def score(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``columns`` of each row, ``score`` (0 to 1, higher: more likely toxic) and ``evidence``, the doc_ids of the nearest examples.
 
     Null and empty texts, and texts without any telling term, get the rate of toxic texts among examples of that kind, and
     no evidence.  Without labels every score is 0.  Rows without a label aren't learned from; other columns are ignored.
@@ -146,9 +147,10 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     np.add.at(counts, (i + np.searchsorted(first, hit, "right") - 1, at[hit]), 1)
             scores, near = model.judge(counts)
             evidence = pa.array([model.ids[w[w >= 0]] for w in near], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), evidence], ["doc_id", "score", "evidence"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(scores), evidence], [*columns, "score", "evidence"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")
+    new = [T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(T.LongType()))]
+    return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, T.StructType([*(docs.schema[c] for c in columns), *new]))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from seatrack.llm import (bpe, chat, components, embedding_duplicates, mixing, near_duplicates, quality,
                           repeated_passages, suffix_arrays, token_counts, token_files, toxicity)
 
@@ -199,3 +200,18 @@ def test_embedding_duplicates(spark):
         root = np.minimum(root, np.where(near, root, len(u)).min(1))
     assert [got[i].component_id for i in range(len(u))] == root.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
+    """Made-up texts under repeated and missing doc_ids, through the stages that drop rows and passages."""
+    insults = " vermin halfwit scoundrel"                              # stand-ins for toxic words
+    learned = [(i, prose(i, 60) + (insults if i % 5 == 0 else "")) for i in range(100, 500)]
+    copied, lone, clean, unnamed = (prose(i, 120) for i in range(1000, 1004))
+    told = [(1, copied), (1, copied), (None, copied), (2, copied), (2, lone), (3, clean), (3, prose(1004, 60) + insults),
+            (None, prose(1005, 60) + insults), (None, unnamed), (None, unnamed), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web1", len(t or ""), "x") for i, t in learned + told], SCHEMA).repartition(5)
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in learned], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    got = Counter((r.doc_id, r.text) for r in docs.collect() if r.doc_id is None or r.doc_id < 100)
+    assert got == Counter([(1, copied), (2, lone), (3, clean), (None, unnamed), (None, None)])

@@ -38,14 +38,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 SPREAD, MOST_BLOCKS = 128, 24      # from SPREAD rows on a group is dealt out, over MOST_BLOCKS blocks while they stay small
 
 
-def dealt(rows: DataFrame, keys: list[str], node: str = "node", most: int = 4096) -> DataFrame:
+def dealt(rows: DataFrame, keys: list[str], node: str = "node", most: int = 4096, spread: int = SPREAD) -> DataFrame:
     """Deal each group out as pairs of blocks, so that all its pairs meet but no task holds more than two blocks.
 
     Adds ``block`` and the task (i, j), i <= j; a row comes once for each block of its group.  Blocks hold about ``most``
-    rows at most.
+    rows at most; a group of up to ``spread`` rows is one block.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("m")).where("m > 1")
-    blocks = F.greatest(F.least(F.ceil(F.col("m") / SPREAD), F.lit(MOST_BLOCKS)), F.ceil(F.col("m") / most)).cast("int")
+    blocks = F.greatest(F.least(F.ceil(F.col("m") / spread), F.lit(MOST_BLOCKS)), F.ceil(F.col("m") / most)).cast("int")
     return (rows.join(sizes, keys).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64(node), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("m", "blocks", "other"))

@@ -1,13 +1,17 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Each tree splits the space again and again along a random direction, at the median of a bounded sample.  Vectors close to
-a border go to both sides.  Vectors that share a leaf and a label are compared; links from all trees are united.  Within
-the components found, every pair is compared once more for the exact number of links.
+Labels of up to ``WHOLE`` vectors are compared pair by pair.  For a larger one each tree splits the space again and again by
+a random plane through the origin, and vectors that share a leaf are compared; links from all trees are united.  Such a plane
+parts two vectors with a chance of their angle / pi, however the others lie.  So the depth, which follows the size of the
+label, tells how many trees it takes for a pair just similar enough to be missed with a chance of ``MISS`` at most.  Dense
+clusters make fuller leaves, which cost time but no links.  Within the components found, every pair is compared once more
+for the exact number of links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,39 +22,32 @@ from seatrack.llm.components import connected_components, dealt, groups
 from seatrack.session import materialize
 from seatrack.sources.tables import read_table
 
-TREES, LEAF, SPILL = 8, 500, 0.06          # SPILL: share of a node's vectors beside the median, on each side, that go both ways
-SAMPLE = 20_000                            # vectors that the borders are fitted on
+WHOLE, MISS = 20_000, 1e-4
+MOVE = 1000                                # sending a vector to a leaf costs as much as comparing it with so many others
 
 
 def unit(column: pa.Array) -> np.ndarray:
-    rows = np.array([r.values.to_numpy(zero_copy_only=False) for r in column], np.float64)
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-class Tree:
-    def __init__(self, sample: np.ndarray, depth: int, seed: int):
-        rng = np.random.default_rng(seed)
-        self.ways = rng.normal(size=(max(depth, 1), sample.shape[1]))
-        self.depth, self.borders = depth, {}
-        nodes = {1: np.arange(len(sample))}
-        for level in range(depth):
-            across = sample @ self.ways[level]
-            below = {}
-            for node, rows in nodes.items():
-                low, mid, high = np.quantile(across[rows], [0.5 - SPILL, 0.5, 0.5 + SPILL]) if len(rows) else (0.0, 0.0, 0.0)
-                self.borders[node] = low, high
-                below[2 * node], below[2 * node + 1] = rows[across[rows] <= mid], rows[across[rows] > mid]
-            nodes = below
-
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and leaf, more than one leaf for a row near borders."""
-        row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
-        for level in range(self.depth):
-            across = (vectors @ self.ways[level])[row]
-            low, high = np.array([self.borders[n] for n in node.tolist()]).reshape(-1, 2).T
-            left, right = across <= high, across >= low
-            row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
-        return row, node
+@lru_cache(1024)
+def forest(n: int, least: float) -> tuple[int, int]:
+    """The cheapest depth for ``n`` vectors, and the number of trees that it takes."""
+    beside = 1 - np.arccos(np.clip(least, -1, 1)) / np.pi
+
+    def trees(depth: int) -> int:
+        apart = 1 - beside ** depth
+        return int(np.ceil(np.log(MISS) / np.log(apart))) if apart > MISS else 1
+
+    depth = min(range(int(np.log2(max(n, 1))) + 1), key=lambda k: trees(k) * (MOVE + n / 2 ** k))
+    return depth, trees(depth)
+
+
+def leaves(vectors: np.ndarray, depth: int, tree: int) -> np.ndarray:
+    """The leaf of each vector: on which side of each of the tree's planes it lies."""
+    planes = np.random.default_rng(tree).normal(size=(depth, vectors.shape[1]))
+    return (vectors @ planes.T > 0) @ (1 << np.arange(depth, dtype=np.int64))
 
 
 def local_links(vectors: np.ndarray, least: float) -> np.ndarray:
@@ -77,39 +74,35 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     place = ("label", "a", "b")
     rows = vectors.select("vec_id", "label", "embedding", F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"), F.coalesce(F.expr(sound), F.lit(False)).alias("sound"))
     classes = materialize(rows.where("sound").groupBy(*place).agg(F.min("vec_id").alias("node"), F.count("*").alias("n"), F.first("embedding").alias("embedding")).withColumn("width", F.size("embedding")))
-    links = []
-    for width, most in classes.groupBy("width", "label").count().groupBy("width").agg(F.max("count")).collect():
-        same = classes.where(F.col("width") == width)
-        sample = same.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select(F.col("embedding").cast("array<double>").alias("e")).collect()
-        sample = np.array([r.e for r in sample])
-        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-        trees = [Tree(sample, int(np.ceil(np.log2(max(most / LEAF, 1)))), seed) for seed in range(TREES)]
-
-        def routed(batches: Iterator[pa.RecordBatch], trees: list[Tree] = trees) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    x = unit(batch.column("embedding"))
-                    for t, tree in enumerate(trees):
-                        row, leaf = tree.leaves(x)
-                        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in ("node", "label")), pa.array((np.int64(t) << 40) + leaf)], ["node", "label", "leaf"])
-
-        tasks = dealt(same.select("node", F.col("label").cast("string").alias("label"), "embedding").mapInArrow(routed, "node long, label string, leaf long"), ["label", "leaf"], most=2048)
-        tasks = tasks.join(same.select("node", F.col("label").cast("string").alias("label"), "embedding"), ["node", "label"])
-
-        def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for group in groups(batches, ["label", "leaf", "i", "j"]):
-                root = local_links(unit(group["embedding"].combine_chunks()), least)
-                node, own = group["node"].to_numpy(), np.flatnonzero(root != np.arange(len(root)))
-                yield pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[root[own]])], ["a", "b"])
-
-        keys = ["label", "leaf", "i", "j"]
-        links.append(tasks.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(linked, "a long, b long"))
-    if not links:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    every = links[0]
-    for more in links[1:]:
-        every = every.unionByName(more)
-    roots = materialize(connected_components(every))
+    vectors_of = classes.select("node", F.col("label").cast("string").alias("label"), "width", "embedding")
+    large = vectors_of.groupBy("label", "width").agg(F.count("*").alias("size")).where(F.col("size") > WHOLE)
+    sized = vectors_of.join(F.broadcast(large), ["label", "width"], "left")
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = np.stack([batch.column(c).to_numpy() for c in ("width", "size")], 1)
+            for kind in np.unique(kinds, axis=0):
+                rows = batch.take(pa.array(np.flatnonzero((kinds == kind).all(1))))
+                x = unit(rows.column("embedding"))
+                depth, trees = forest(int(kind[1]), least)
+                for tree in range(trees):
+                    leaf = pa.array((np.int64(tree) << 40) + leaves(x, depth, tree))
+                    yield pa.RecordBatch.from_arrays([*map(rows.column, ("node", "label", "width")), leaf], ["node", "label", "width", "leaf"])
+
+    keys = ["label", "width", "leaf"]
+    whole = dealt(sized.where("size is null").select("node", "label", "width", F.lit(0).cast("long").alias("leaf")), keys, most=2048)
+    split = dealt(sized.where("size is not null").mapInArrow(routed, "node long, label string, width int, leaf long"), keys, most=2048, spread=2048)
+    tasks = whole.unionByName(split).join(vectors_of, ["node", "label", "width"])
+    keys = [*keys, "i", "j"]
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, ["label", "width", "leaf", "i", "j"]):
+            root = local_links(unit(group["embedding"].combine_chunks()), least)
+            node, own = group["node"].to_numpy(), np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[own]), pa.array(node[root[own]])], ["a", "b"])
+
+    links = tasks.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(linked, "a long, b long")
+    roots = materialize(connected_components(links))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["root", "label", "width", "i", "j"]):

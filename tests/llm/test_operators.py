@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -202,6 +203,22 @@ def test_embedding_duplicates(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
+def test_embedding_duplicates_in_a_dense_large_label(spark, tmp_path):
+    """All links of 24,000 vectors in one dense cluster, beside a small label."""
+    rng = np.random.default_rng(3)
+    noise = lambda n, size: rng.normal(size=(n, 64)) * size / 8
+    x = noise(1, 1) + noise(23_200, 0.42)
+    x = np.concatenate([x, x[:800] + noise(800, 0.36), x[:300] + noise(300, 0.36)]).astype(np.float32)
+    label = (np.arange(len(x)) >= 24_000).astype(int)
+    pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": list(x), "label": label}).to_parquet(tmp_path / "vectors.parquet")
+    got = embedding_duplicates.embedding_duplicates(spark.read.parquet(str(tmp_path / "vectors.parquet"))).toPandas().set_index("vec_id").sort_index()
+    u = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    want = np.zeros(len(x), int)
+    for i in range(0, len(x), 1000):
+        want[i:i + 1000] = ((u[i:i + 1000] @ u.T >= 0.93) & (label[i:i + 1000, None] == label)).sum(1) - 1
+    assert want.sum() > 1000 and got.n_links.sum() == want.sum() and got.n_links.tolist() == want.tolist()
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
     """Made-up texts under repeated and missing doc_ids, through the stages that drop rows and passages."""
     insults = " vermin halfwit scoundrel"                              # stand-ins for toxic words

@@ -1,6 +1,7 @@
 """From raw documents to token ids: toxic texts out, near-duplicates and repeated passages out, sources mixed, encoded.
 
-Each stage takes the documents that the one before it kept.  All but the last return the columns of ``documents``.
+Each stage takes the documents that the one before it kept.  All but the last return the columns of ``documents``;
+the third adds the token counts that the mix is budgeted in.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 200 bytes or more that occur more than once."""
-    return repeated_passages.remove_repeats(docs)
+    """Documents without the passages of 200 bytes or more that occur more than once, and ``n_tokens`` of what is left."""
+    return bpe.encode(repeated_passages.remove_repeats(docs)).withColumn("n_tokens", F.size("ids")).drop("ids")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A smoothed mix as large as its input; documents of small sources may come more than once."""
-    return mixing.mix(docs).select(docs.columns)
+    """A smoothed mix of as many tokens as its input; documents of small sources may come more than once."""
+    return mixing.mix(docs, tokens="n_tokens").select(docs.columns).drop("n_tokens")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,5 +83,6 @@ def mix(docs: DataFrame, total: float | None = None, weights: dict[str, float] |
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents drawn for a smoothed mix as large as the corpus."""
-    return mix(read_table(spark, folder, "documents")).select("doc_id", "source", "lang", "epoch")
+    """The documents drawn for a smoothed mix as large as the corpus, by its column ``n_tokens`` where there is one."""
+    docs = read_table(spark, folder, "documents")
+    return mix(docs, tokens="n_tokens" if "n_tokens" in docs.columns else TOKENS).select("doc_id", "source", "lang", "epoch")

@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from seatrack.llm import (bpe, chat, components, embedding_duplicates, mixing, near_duplicates, quality,
                           repeated_passages, suffix_arrays, token_counts, token_files, toxicity)
+from seatrack.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string"
 
@@ -232,3 +233,18 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     got = Counter((r.doc_id, r.text) for r in docs.collect() if r.doc_id is None or r.doc_id < 100)
     assert got == Counter([(1, copied), (2, lone), (3, clean), (None, unnamed), (None, None)])
+
+
+def test_pipeline_mixes_by_exact_tokens(spark):
+    """A small source of made-up words, which take more tokens a byte, beside a large one of common words."""
+    from tokenizers import Tokenizer
+    rng = random.Random(7)
+    common = "the time of year people water house small world again under great school light night".split()
+    texts = [("web1", prose(i, 40)) if i % 10 == 0 else ("web2", " ".join(rng.choices(common, k=40))) for i in range(1000)]
+    docs = spark.createDataFrame([(i, t, "en", s, len(t), "x") for i, (s, t) in enumerate(texts)], SCHEMA).coalesce(2)
+    counted = materialize(corpus_pipeline.cut_repeats(spark, docs, ""))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    size = [len(library.encode(t, add_special_tokens=False).ids) for _, t in texts]
+    assert {r.doc_id: r.n_tokens for r in counted.select("doc_id", "n_tokens").collect()} == dict(enumerate(size))
+    drawn = corpus_pipeline.mix_sources(spark, counted, "").select("doc_id").collect()
+    assert sum(size[r.doc_id] for r in drawn) == pytest.approx(sum(size), rel=0.01)

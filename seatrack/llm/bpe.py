@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from seatrack.sources.tables import read_table
 
 FAR = np.int64(2) ** 40          # later than every merge
-KNOWN = 1_000_000                # encodings that a worker remembers before it starts afresh
+KNOWN = 1_000_000                # encodings that a worker may remember before it starts afresh
+KNOWN_CHARS = 1 << 23            # and their characters in this module, whose memory other steps of a job need too
 LONG = 64                        # bytes of a word from which it is merged on its own
 END = 256                        # the end of a word, as a symbol beside the 256 bytes
 SLICE_CHARS = 1 << 21            # characters encoded at a time
@@ -83,7 +84,7 @@ class WordBpe:
         for text, i in chain(self.ids.items(), self.specials.items()):
             self.texts[i] = text
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")")
-        self._forget()
+        self.forget()
 
         self.rules: dict[tuple[int, int], tuple[int, int]] = {}
         self.left, self.right = np.arange(size), np.arange(size)
@@ -253,14 +254,15 @@ class WordBpe:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         return gather(np.concatenate(parts).astype(np.uint32), offsets(np.concatenate(sizes)), np.argsort(order))
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start the memory of chunks afresh, with the special tokens only."""
-        self.known = Numbers(zip(self.specials, range(len(self.specials))))
+        self.known, self.chars = Numbers(zip(self.specials, range(len(self.specials)))), 0
         self.flat, self.begin = np.array([*self.specials.values()], np.uint32), np.arange(len(self.specials) + 1)
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks (what stands between white space) and remember them."""
         # Lower-casing is by character: a final capital sigma becomes the ordinary small one.
+        self.chars += sum(map(len, chunks))
         text = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower()
         split = [(c,) if c.isalpha() else WORD.findall(c) for c in text.split("\n")]
         counts, words = np.fromiter(map(len, split), np.int64, len(split)), Numbers()
@@ -283,7 +285,7 @@ class WordBpe:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and the number of ids of each text."""
         if len(self.known) > KNOWN:
-            self._forget()
+            self.forget()
         chunks, before = list(map(self._chunks, texts)), len(self.known)
         counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64, int(counts.sum()))
@@ -323,12 +325,17 @@ def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, in
 def encode_batches(batches: Iterator[pa.RecordBatch], spec: bytes, text: str, ids: str) -> Iterator[pa.RecordBatch]:
     """Each batch with the column ``ids`` added."""
     bpe = load(spec)
-    for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        for a, b in slices(texts):
-            flat, sizes = bpe.encode(texts[a:b])
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            yield batch.slice(a, b - a).append_column(ids, pa.ListArray.from_arrays(offsets, flat.astype(np.int32)))
+    try:
+        for batch in batches:
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            for a, b in slices(texts):
+                if bpe.chars > KNOWN_CHARS:
+                    bpe.forget()
+                flat, sizes = bpe.encode(texts[a:b])
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                yield batch.slice(a, b - a).append_column(ids, pa.ListArray.from_arrays(offsets, flat.astype(np.int32)))
+    finally:
+        bpe.forget()            # the worker lives on and may do something else next
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], spec: bytes, ids: str, text: str) -> Iterator[pa.RecordBatch]:

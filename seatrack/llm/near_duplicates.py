@@ -28,6 +28,9 @@ from seatrack.session import materialize
 from seatrack.sources.tables import read_table
 
 
+WORDS = 1 << 20
+
+
 def text_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     for i, j, data, rows in slices(column):
         yield i, j, list(shingle_sets(*words(data, rows), size))
@@ -56,7 +59,7 @@ def confirm(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray], percent:
     for i in range(len(sets) - 1):
         other = slice(i + 1, None)
         likely, error = sketch.jaccard(regs[i], regs[other])
-        fits = (100 * np.minimum(sizes[i], sizes[other]) >= percent * np.maximum(sizes[i], sizes[other])) & (likely >= percent / 100 - 5 * error)
+        fits = (100 * np.minimum(sizes[i], sizes[other]) >= percent * np.maximum(sizes[i], sizes[other])) & (likely >= percent / 100 - 7 * error)
         if block[0] != block[-1]:
             fits &= block[other] != block[i]
         at = np.flatnonzero(fits & (group[other] != group[i]))
@@ -70,6 +73,16 @@ def confirm(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray], percent:
     return links
 
 
+def probable(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The documents of clusters and a few others: most texts are sorted out where they are read, not in the join's shuffle.
+
+    The test is a bit for the hash of each id, in at most ``WORDS`` numbers of 64 bits, however many documents there are.
+    """
+    word, bit = lambda c: F.pmod(F.xxhash64(c), F.lit(WORDS)), lambda c: F.pmod(F.hash(c), F.lit(64))
+    masks = clusters.groupBy(word("node").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit("node"))).alias("mask"))
+    return docs.withColumn("word", word("doc_id")).join(F.broadcast(masks), "word").where(F.getbit("mask", bit("doc_id")) == 1).select("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -88,7 +101,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     clusters = materialize(connected_components(keyed.join(hubs, "key").select(F.col("rep").alias("a"), F.col("hub").alias("b"))))
 
     members = dealt(clusters, ["root"]).withColumnRenamed("node", "doc_id")
-    tasks = docs.join(members, "doc_id").repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "block", "doc_id")
+    tasks = probable(docs, clusters).join(members, "doc_id").repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "block", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["root", "i", "j"]):

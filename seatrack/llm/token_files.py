@@ -93,7 +93,7 @@ class LibraryBpe(WordBpe):
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for text, i in vocabulary.items() if text.endswith(end)]] = True
-        self._forget()
+        self.forget()
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words go to the library as one text; the tokens that close a word part the ids again."""

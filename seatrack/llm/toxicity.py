@@ -24,6 +24,7 @@ from seatrack.sources.tables import read_table
 EXAMPLES, VOCABULARY = 8000, 2000       # most labelled texts in the index, and most terms
 LIFT, SURE = 4.0, 3.0                   # a term is that many times as frequent in toxic texts, by that many standard errors
 NEIGHBOURS, BLOCK = 15, 64
+ROWS = 1024                             # texts judged together
 LETTERS = byte_codes([b for b in range(128) if not chr(b).isalpha()])
 
 
@@ -137,17 +138,18 @@ def score(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = index.value
-        for batch in batches:
-            counts = np.zeros((batch.num_rows, len(model.terms)), np.int32)
+        # A few rows at a time, as each takes a number for every term of the vocabulary.
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             for i, j, data, rows in slices(batch.column("text")):
+                counts = np.zeros((j - i, len(model.terms)), np.int32)
                 hashes, first = words(data, rows, LETTERS)
                 if len(model.terms):
                     at = np.minimum(np.searchsorted(model.terms, hashes), len(model.terms) - 1)
                     hit = np.flatnonzero(model.terms[at] == hashes)
-                    np.add.at(counts, (i + np.searchsorted(first, hit, "right") - 1, at[hit]), 1)
-            scores, near = model.judge(counts)
-            evidence = pa.array([model.ids[w[w >= 0]] for w in near], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(scores), evidence], [*columns, "score", "evidence"])
+                    np.add.at(counts, (np.searchsorted(first, hit, "right") - 1, at[hit]), 1)
+                scores, near = model.judge(counts)
+                evidence = pa.array([model.ids[w[w >= 0]] for w in near], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, j - i) for c in columns), pa.array(scores), evidence], [*columns, "score", "evidence"])
 
     new = [T.StructField("score", T.DoubleType()), T.StructField("evidence", T.ArrayType(T.LongType()))]
     return docs.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, T.StructType([*(docs.schema[c] for c in columns), *new]))

@@ -16,10 +16,16 @@ from seatrack.sources.tables import read_table
 TOXIC = 0.7
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """The same columns, but those that operators don't read under names that none uses for its own columns."""
+    return docs.withColumnsRenamed({c: f"given {c}" for c in docs.columns if c not in ("doc_id", "text", "n_chars")})
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rows whose text scores below ``TOXIC``, learned from the table ``labels`` outside its held-out third."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
-    return toxicity.score(docs, labels, docs.columns).where(F.col("score") < TOXIC).select(docs.columns)
+    rows = set_apart(docs)
+    return toxicity.score(rows, labels, rows.columns).where(F.col("score") < TOXIC).select(rows.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,21 +33,27 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a number of their own, as a doc_id may be missing or stand for several texts.
     """
-    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+    rows = materialize(set_apart(docs).withColumn("row", F.monotonically_increasing_id()))
     found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
-    return rows.join(first, "row", "left_semi").select(docs.columns)
+    return rows.join(first, "row", "left_semi").drop("row").toDF(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 200 bytes or more that occur more than once, and ``n_tokens`` of what is left."""
-    return bpe.encode(repeated_passages.remove_repeats(docs)).withColumn("n_tokens", F.size("ids")).drop("ids")
+    """Documents without the passages of 200 bytes or more that occur more than once, and ``n_tokens`` of what is left.
+
+    A column ``n_tokens`` of the input is replaced.
+    """
+    docs = docs.drop("n_tokens")
+    counted = bpe.encode(repeated_passages.remove_repeats(set_apart(docs))).withColumn("n_tokens", F.size("ids")).drop("ids")
+    return counted.toDF(*docs.columns, "n_tokens")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A smoothed mix of as many tokens as its input; documents of small sources may come more than once."""
-    return mixing.mix(docs, tokens="n_tokens").select(docs.columns).drop("n_tokens")
+    rows = docs.withColumnRenamed("epoch", "given epoch")
+    return mixing.mix(rows, tokens="n_tokens").select(rows.columns).toDF(*docs.columns).drop("n_tokens")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

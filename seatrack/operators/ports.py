@@ -24,7 +24,7 @@ PORT_FUNCTION = r"[0168]"
 ALIAS_BOX = (25.0, 75.0, -25.0, 45.0)  # lat_lo, lat_hi, lon_lo, lon_hi
 # Extra spellings of ports, mapped to their codes.
 EXTRA_ALIASES = {"PETERSBURG": "RULED", "PETERBURG": "RULED", "SPB": "RULED", "TALLIN": "EETLL",
-                 "ANTWERP": "BEANR", "PANSIO": "FITKU"}
+                 "ANTWERP": "BEANR", "PANSIO": "FITKU", "UST LUGA": "RUULU", "USTLUGA": "RUULU"}
 _WORD = r"[\p{L}\p{N}_]"
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatrack.functions.geo import sea_region
-from seatrack.session import utc
-from seatrack.sources.surfacing import (current_plan_files, is_plan_file, rejected_blocks,
+from seatrack.session import materialize, scratch_path, utc
+from seatrack.sources.landed import land_logs
+from seatrack.sources.payloads import write_keyed_json
+from seatrack.sources.surfacing import (SURFACING_COLUMNS, current_plan_files, is_plan_file, rejected_blocks,
                                         surfacing_records, waypoints)
-from seatrack.sources.tables import read_table
+from seatrack.sources.tables import read_table, write_table
 
 # Battery measures and the value at which each counts as depleted.
 BATTERY_TARGETS = {"m_battery": 10.0, "m_coulomb_amphr_total": 160.0, "m_lithium_battery_relative_charge": 10.0}
@@ -22,8 +24,11 @@ def records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_surfacing_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Surfacing records of the eligible logs, one per (asset, ts)."""
-    return records(spark, base)
+    """Land the logs: surfacing records, one per (asset, ts), beside the rejected blocks and the ledger of files read."""
+    utc(spark)
+    folder = scratch_path(spark, "surfacings")
+    land_logs(spark, read_table(spark, base, "surfacing_logs"), folder)
+    return spark.read.parquet(f"{folder}/records").select(*SURFACING_COLUMNS)
 
 
 def surfacing_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -56,13 +61,10 @@ def track_documents(recs: DataFrame) -> DataFrame:
 
 
 def glider_track_export(spark: SparkSession, base: str) -> DataFrame:
-    return track_documents(records(spark, base))
-
-
-def write_keyed_json(df: DataFrame, key: str, path: str) -> str:
-    """Write one JSON document per key value (a JSON-lines file of keyed objects)."""
-    df.write.mode("errorifexists").json(path)
-    return path
+    """Write the track documents, keyed by glider, and return them."""
+    tracks = materialize(track_documents(records(spark, base)))
+    write_keyed_json(tracks, "asset", "track", scratch_path(spark, "tracks"))
+    return tracks
 
 
 # A measure that hardly changes reaches its target beyond any calendar (about 7,000 years): no forecast then.
@@ -207,7 +209,7 @@ def close_missions(recs: DataFrame, plans: DataFrame, ends: DataFrame) -> tuple[
     return kept_recs, kept_plans
 
 
-def drop_threats_after_end(threats: DataFrame, ends: DataFrame, asset_col: str = "glider_name",
+def drop_threats_after_end(threats: DataFrame, ends: DataFrame, asset_col: str = "asset",
                            time_col: str = "poll_ts") -> DataFrame:
     """Threat-log rows of an ended asset logged after its mission end are removed."""
     e = ends.select(F.col("asset").alias(asset_col), "ended_at")
@@ -216,10 +218,11 @@ def drop_threats_after_end(threats: DataFrame, ends: DataFrame, asset_col: str =
 
 
 def mission_end_cleanup(spark: SparkSession, base: str) -> DataFrame:
-    """Surfacing records kept after closing finished missions, with each asset's kept plan count."""
-    recs = records(spark, base)
-    kept_recs, kept_plans = close_missions(recs, read_table(spark, base, "goto_files"),
-                                           read_table(spark, base, "mission_ends"))
+    """Write the tracks, plans and threat log that closing finished missions leaves; the records with their plan counts."""
+    ends, folder = read_table(spark, base, "mission_ends"), scratch_path(spark, "open-missions")
+    kept_recs, kept_plans = close_missions(records(spark, base), read_table(spark, base, "goto_files"), ends)
+    write_table(drop_threats_after_end(read_table(spark, base, "logged_threats"), ends), f"{folder}/threats")
+    kept_recs, kept_plans = (spark.read.parquet(write_table(df, f"{folder}/{name}")) for name, df in (("tracks", kept_recs), ("plans", kept_plans)))
     counts = kept_plans.groupBy("asset").agg(F.count("*").alias("kept_plans"))
     return (kept_recs.join(counts, "asset", "left")
             .select("asset", "ts", "lat", "lon", F.coalesce("kept_plans", F.lit(0)).cast("long").alias("kept_plans")))
@@ -231,8 +234,10 @@ def current_plans(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_waypoint_plans(spark: SparkSession, base: str) -> DataFrame:
-    """Waypoints of each glider's newest goto file, looping routes closed."""
-    return current_plans(spark, base)
+    """Waypoints of each glider's newest goto file, looping routes closed; also written as documents keyed by glider."""
+    plans = materialize(current_plans(spark, base))
+    write_keyed_json(plan_documents(plans), "asset", "waypoints", scratch_path(spark, "plans"))
+    return plans
 
 
 def plan_documents(plans: DataFrame) -> DataFrame:

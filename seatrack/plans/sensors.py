@@ -17,8 +17,8 @@ from seatrack.functions.sql import nan_safe
 from seatrack.operators.series import (as_of_neighbours, carried_forward, interpolated, nan_to_null,
                                        present_points, row_positions, sensor_points, valid_samples,
                                        valid_time, with_adjacent, with_previous_time)
-from seatrack.session import utc
-from seatrack.sources.tables import read_table
+from seatrack.session import scratch_path, utc
+from seatrack.sources.tables import read_table, write_table
 
 CTD_SENSORS = ["m_depth", "sci_water_pressure", "sci_water_temp", "sci_water_cond"]
 BAR_TO_DBAR = 10.0
@@ -64,7 +64,8 @@ def merged_archive(samples: DataFrame) -> DataFrame:
 
 
 def merge_sample_archives(spark: SparkSession, base: str) -> DataFrame:
-    return merged_archive(_samples(spark, base))
+    """Write the archive that overlapping sample files make together, and return it."""
+    return spark.read.parquet(write_table(merged_archive(_samples(spark, base)), scratch_path(spark, "archive")))
 
 
 MERGE_SAMPLE_ARCHIVES_SQL = nan_safe("""

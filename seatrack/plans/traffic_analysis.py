@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatrack.operators.reports import within_box
-from seatrack.session import utc
+from seatrack.session import materialize, scratch_path, utc
 from seatrack.sources.tables import read_table
 
 # The acoustic study box: 21.72 < lon < 24.72 and 59.4 < lat < 59.8.
@@ -78,7 +78,10 @@ def quiet_poll_times(rows: DataFrame, box=STUDY_BOX) -> DataFrame:
 
 
 def quiet_polls(spark: SparkSession, base: str) -> DataFrame:
-    return quiet_poll_times(_rows(spark, base))
+    """Polls without a vessel in the study box; their times are also written as text."""
+    quiet = materialize(quiet_poll_times(_rows(spark, base)))
+    write_quiet_times(quiet, scratch_path(spark, "quiet-times"))
+    return quiet
 
 
 def write_quiet_times(quiet: DataFrame, path: str) -> str:

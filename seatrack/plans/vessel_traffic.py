@@ -18,7 +18,8 @@ from seatrack.operators.motion import predicted_path, reach_km, track_paths
 from seatrack.operators.proximity import time_band_pairs, within_radius_pairs
 from seatrack.operators.reports import (AS_OF, canonical_reports, event_time_cmp, latest_per_vessel, ts_lit)
 from seatrack.operators.vessels import clean_name, newest_record
-from seatrack.session import utc
+from seatrack.session import scratch_path, utc
+from seatrack.sources.landed import land_reports, report_table_view, retain_reports
 from seatrack.sources.tables import read_table
 
 HOUR = timedelta(hours=1)
@@ -52,11 +53,17 @@ def _reports(spark: SparkSession, base: str, with_polls: bool = False) -> DataFr
     return canonical_reports(read_table(spark, base, "vessel_reports"), with_polls=with_polls)
 
 
+def _landed(spark: SparkSession, base: str) -> str:
+    """A new report table with all polls of the folder."""
+    utc(spark)
+    path = scratch_path(spark, "reports")
+    land_reports(spark, read_table(spark, base, "vessel_reports"), path)
+    return path
+
+
 def ingest_position_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Clean report table: one row per (mmsi, ts) with first poll, poll count and nulled sentinels."""
-    r = _reports(spark, base, with_polls=True)
-    return r.select("mmsi", "ts", "first_poll_ts", "n_polls", "sog", "cog", "nav_stat", "rot",
-                    "heading", "pos_acc", "lat", "lon")
+    """Land all polls in a report table by event date: one row per (mmsi, ts) with first poll and poll count."""
+    return report_table_view(spark, _landed(spark, base))
 
 
 INGEST_POSITION_REPORTS_SQL = f"""
@@ -66,9 +73,10 @@ FROM reports"""
 
 
 def position_retention(spark: SparkSession, base: str) -> DataFrame:
-    """Reports kept by the 14-day retention at the reference time."""
-    r = _reports(spark, base)
-    return r.filter(event_time_cmp(r, ">=", AS_OF - RETENTION)).select("mmsi", "ts", "lat", "lon")
+    """The report table after the 14-day retention at the reference time has rewritten its old partitions."""
+    path = _landed(spark, base)
+    retain_reports(spark, path, AS_OF - RETENTION)
+    return report_table_view(spark, path).select("mmsi", "ts", "lat", "lon")
 
 
 POSITION_RETENTION_SQL = f"""

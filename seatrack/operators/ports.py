@@ -24,10 +24,25 @@ PORT_FUNCTION = r"[0168]"
 ALIAS_BOX = (25.0, 75.0, -25.0, 45.0)  # lat_lo, lat_hi, lon_lo, lon_hi
 # Extra spellings of ports, mapped to their codes.
 EXTRA_ALIASES = {"PETERSBURG": "RULED", "PETERBURG": "RULED", "SPB": "RULED", "TALLIN": "EETLL",
-                 "ANTWERP": "BEANR", "PANSIO": "FITKU", "UST LUGA": "RUULU", "USTLUGA": "RUULU"}
+                 "ANTWERP": "BEANR", "PANSIO": "FITKU"}
+# Other spellings of names as aliases have them.
+EXTRA_SPELLINGS = {"UST LUGA": "USTLUGA"}
 _WORD = r"[\p{L}\p{N}_]"
 
 
+def patched_codes(codes: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The code list with corrections: a fix replaces the row of its port, or adds the port at the end of the list.
+
+    Where a port has several fixes, the last one counts.
+    """
+    key = ["country", "location"]
+    fixes = fixes.groupBy(*key).agg(F.max_by(F.struct(*fixes.columns), "row_num").alias("_f")).select("_f.*")
+    place = codes.groupBy(*key).agg(F.min("row_num").alias("_at"))
+    end = codes.agg(F.coalesce(F.max("row_num"), F.lit(0))).scalar()
+    fixes = fixes.join(place, key, "left").withColumn("row_num", F.coalesce("_at", F.col("row_num") + end))
+    return codes.join(fixes, key, "left_anti").select(codes.columns).unionByName(fixes.select(codes.columns))
+
+
 def port_rows(codes: DataFrame) -> DataFrame:
     """Code-list rows that are ports: a location and a port function flag."""
     return (codes.filter((F.coalesce(F.trim("location"), F.lit("")) != "") & F.col("function").rlike(PORT_FUNCTION))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.functions.geo import sea_region
-from seatrack.operators.ports import (EXTRA_ALIASES, gazetteer, match_codes, match_names, port_aliases)
+from seatrack.operators.ports import (EXTRA_ALIASES, EXTRA_SPELLINGS, gazetteer, match_codes, match_names, patched_codes,
+                                      port_aliases)
 from seatrack.operators.vessels import newest_record
 from seatrack.session import materialize, utc
 from seatrack.sources.tables import read_table
@@ -32,6 +33,8 @@ def with_extra_aliases(aliases: DataFrame, ports: DataFrame, extra: dict[str, st
     """Add extra spellings for ports present in the gazetteer; table names win over extras."""
     spark = aliases.sparkSession
     ex = spark.createDataFrame(list(extra.items()), "alias string, locode string")
+    spelled = spark.createDataFrame(list(EXTRA_SPELLINGS.items()), "spelling string, alias string")
+    ex = ex.unionByName(spelled.join(aliases, "alias").select(F.col("spelling").alias("alias"), "locode"))
     ex = ex.join(ports.groupBy("locode").agg(F.min("row_num").alias("row_num")), "locode") \
         .join(aliases.select("alias"), "alias", "left_anti") \
         .select("alias", "locode", "row_num", F.lit(False).alias("is_canonical"))
@@ -70,8 +73,8 @@ def resolve_destinations(spark: SparkSession, base: str) -> DataFrame:
     utc(spark)
     updates = read_table(spark, base, "vessel_updates")
     newest = newest_record(updates, ("destination", "name", "eta"), ("destination",))
-    res = resolved_destinations(newest.select("destination"), read_table(spark, base, "port_codes"),
-                                read_table(spark, base, "port_index"))
+    codes = patched_codes(read_table(spark, base, "port_codes"), read_table(spark, base, "port_fixes"))
+    res = resolved_destinations(newest.select("destination"), codes, read_table(spark, base, "port_index"))
     return newest.join(res, "destination", "left").select("mmsi", "destination", "dest_1", "dest_2", "dest_3",
                                                           "dest_1_region", "dest_2_region", "dest_3_region",
                                                           "matched_by")

@@ -131,3 +131,20 @@ def test_class_of_each_rule(spark):
     pairs = T.scored_pairs(vessels, assets, plans)
     scored = T.vessel_class(vessels, pairs, T.region_sharers(vessels, regions))
     assert {r.mmsi: r.threat_class for r in scored.collect()} == {1: 5, 2: 3, 3: 2, 4: 1, 5: 4, 6: 0}
+
+
+def test_corrected_ports_and_other_spellings(spark):
+    """Made-up ports: one with other coordinates in the corrections, one that only they have."""
+    from seatrack.operators.ports import gazetteer, patched_codes
+    from seatrack.plans.destinations import resolved_destinations
+    schema = "row_num long, country string, location string, name string, name_wo_diacritics string, function string, coordinates string"
+    codes = spark.createDataFrame([(1, "FI", "HEL", "Helsinki", "Helsinki", "1-------", "6009N 02458E"), (2, "FI", "OLD", "Vanha", "Vanha", "1-------", "6000N 02000E")], schema)
+    fixes = spark.createDataFrame([(1, "FI", "OLD", "Vanha", "Vanha", "1-------", "6030N 02000E"), (2, "RU", "BNU", "Ust'-Luga", "Ust'-Luga", "1-------", "5948N 02957E"),
+                                   (3, "FI", "OLD", "Vanha", "Vanha", "1-------", "6030N 02030E")], schema)
+    index = spark.createDataFrame([], "locode string, port_name string, latitude double, longitude double")
+    patched = patched_codes(codes, fixes)
+    assert sorted((r.row_num, r.locode, r.lat, r.lon) for r in gazetteer(patched, index).collect()) == [
+        (1, "FIHEL", 60.15, 24.96667), (2, "FIOLD", 60.5, 20.5), (4, "RUBNU", 59.8, 29.95)]
+    texts = spark.createDataFrame([("UST-LUGA",), ("ust luga / helsinki",), ("LUGA",)], "destination string")
+    got = {r.destination: (r.dest_1, r.dest_2) for r in resolved_destinations(texts, patched, index).collect()}
+    assert got == {"UST-LUGA": ("RUBNU", None), "ust luga / helsinki": ("RUBNU", "FIHEL"), "LUGA": (None, None)}

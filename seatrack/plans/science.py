@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.operators import qc
+from seatrack.operators.order import lower_envelope, quantiles
 from seatrack.operators.series import nan_to_null, trailing_stats, with_adjacent, with_neighbours
 from seatrack.functions.sql import nan_safe
-from seatrack.session import utc
+from seatrack.session import materialize, utc
 from seatrack.sources.tables import read_table
 
 SCIENCE_VALUES = ["latitude", "longitude", "depth", "conductivity", "temperature", "salinity",
@@ -254,21 +255,19 @@ def write_qc(df: DataFrame, path: str) -> str:
 
 # -- cleaning --------------------------------------------------------------
 
-def temperature_series(science: DataFrame) -> DataFrame:
+def temperature_series(science: DataFrame, variable: str = "temperature") -> DataFrame:
     return series_rows(science).select("asset", "time", "t", "depth", "profile_index",
-                                       F.col("temperature").alias("value"))
+                                       F.col(variable).alias("value"))
 
 
 def iqr_masked(series: DataFrame, k: float = 1.5) -> DataFrame:
     """Null values outside the interquartile fences of each asset; counts per asset."""
-    q = series.groupBy("asset").agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    j = series.join(q, "asset", "left")
-    iqr = F.col("_q")[1] - F.col("_q")[0]
-    masked = F.coalesce((F.col("value") < F.col("_q")[0] - k * iqr) | (F.col("value") > F.col("_q")[1] + k * iqr),
-                        F.lit(False))
+    j = series.join(quantiles(series, ["asset"], "value", {"_q1": 0.25, "_q3": 0.75}), "asset", "left")
+    q1, q3 = F.col("_q1"), F.col("_q3")
+    masked = F.coalesce((F.col("value") < q1 - k * (q3 - q1)) | (F.col("value") > q3 + k * (q3 - q1)), F.lit(False))
     j = j.withColumn("masked", masked).withColumn("cleaned", F.when(~F.col("masked"), F.col("value")))
     counts = j.groupBy("asset").agg(F.count_if("masked").alias("n_masked"))
-    return j.drop("_q").join(counts, "asset")
+    return j.drop("_q1", "_q3").join(counts, "asset")
 
 
 def mask_iqr(spark: SparkSession, base: str) -> DataFrame:
@@ -280,7 +279,10 @@ def median3(a: Column, b: Column, c: Column) -> Column:
     return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
 
-def despiked(series: DataFrame, value: str = "value") -> DataFrame:
+def despiked(series: DataFrame, value: str = "value", method: str = "median", width: int = 3) -> DataFrame:
+    """Add ``baseline`` and ``spike``: by a three-point median, or as the ``minmax`` curve under spikes over ``width`` rows."""
+    if method == "minmax":
+        return lower_envelope(series, ["asset"], "t", value, width).withColumn("spike", F.col(value) - F.col("baseline"))
     nb = with_adjacent(series, ["asset"], "t", [value])
     a, b, c = F.col(f"{value}_m1"), F.col(value), F.col(f"{value}_p1")
     # least and greatest skip nulls, so a missing neighbour must null the baseline explicitly.
@@ -360,6 +362,17 @@ def cleaned_physics(series: DataFrame, iqr: bool = True, spikes: bool = True, di
     return cur.select("asset", "time", "value", F.col("_v").alias(f"{name}_processed"))
 
 
+def cleaned_salinity_section(spark: SparkSession, base: str, bin_m: float = 5.0) -> DataFrame:
+    """Original, cleaned and difference means of salinity per dive and depth bin, as section plots show them side by side."""
+    series = materialize(temperature_series(_science(spark, base), "salinity"))
+    cleaned = cleaned_physics(series, dives=False, name="salinity").select("asset", "time", F.col("salinity_processed").alias("cleaned"))
+    p, both = F.col("profile_index"), F.col("cleaned") - F.col("value")
+    rows = series.join(cleaned, ["asset", "time"]).filter(_whole_profile(p) & F.col("depth").isNotNull())
+    return rows.groupBy("asset", F.ceil(p / 2).cast("long").alias("dive"), (F.floor(F.col("depth") / bin_m) * bin_m).cast("double").alias("depth_bin")).agg(
+        F.avg("value").alias("mean_original"), F.avg("cleaned").alias("mean_cleaned"), F.avg(both).alias("mean_difference"),
+        F.count("value").alias("n_original"), F.count("cleaned").alias("n_cleaned"))
+
+
 def clean_physics(spark: SparkSession, base: str) -> DataFrame:
     return cleaned_physics(temperature_series(_science(spark, base)))
 

@@ -48,22 +48,23 @@ def _flag(c: Column) -> Column:
 
 
 def gross_range(v: Column, suspect_span, fail_span) -> Column:
-    """Fail outside the plausible span, suspect outside the expected one; ends pass."""
+    """Fail outside the plausible span, suspect outside the expected one, if there is one; ends pass."""
     lo_f, hi_f = fail_span
-    lo_s, hi_s = suspect_span
+    lo_s, hi_s = suspect_span or fail_span
     return _flag(F.when(v.isNull(), MISSING)
                  .when((v < lo_f) | (v > hi_f), FAIL)
                  .when((v < lo_s) | (v > hi_s), SUSPECT)
                  .otherwise(PASS))
 
 
-def spike(v: Column, prev: Column, nxt: Column, has_both: Column, suspect_threshold, fail_threshold) -> Column:
-    """Distance of a value from the mean of its two neighbours."""
-    s = F.abs(v - (prev + nxt) / 2)
+def spike(v: Column, prev: Column, nxt: Column, has_both: Column, suspect_threshold, fail_threshold,
+          method: str = "average") -> Column:
+    """Distance of a value from the mean of its two neighbours (``average``), or from the nearer one (``differential``)."""
+    s = F.abs(v - (prev + nxt) / 2) if method == "average" else F.least(F.abs(v - nxt), F.abs(prev - v))
     return _flag(F.when(v.isNull(), MISSING)
                  .when(~has_both | prev.isNull() | nxt.isNull(), NOT_EVALUATED)
-                 .when(s > fail_threshold, FAIL)
-                 .when(s > suspect_threshold, SUSPECT)
+                 .when(s > F.lit(fail_threshold), FAIL)
+                 .when(s > F.lit(suspect_threshold), SUSPECT)
                  .otherwise(PASS))
 
 
@@ -96,17 +97,50 @@ def attenuated_signal(v: Column, sd: Column, n: Column, suspect_threshold, fail_
 
 
 def location(lat: Column, lon: Column, prev_lat: Column, prev_lon: Column, box=LOCATION_BOX,
-             range_km: float = LOCATION_RANGE_KM) -> Column:
-    """Fail outside the operating box; suspect for a jump of more than ``range_km`` from the previous fix."""
+             range_km: float | None = LOCATION_RANGE_KM) -> Column:
+    """Fail outside the operating box; suspect for a jump of more than ``range_km``, if given, from the previous fix."""
     x0, y0, x1, y1 = box
     outside = (lon < x0) | (lon > x1) | (lat < y0) | (lat > y1)
     jump = haversine_km(prev_lat, prev_lon, lat, lon)
     return _flag(F.when(lat.isNull() | lon.isNull(), MISSING)
                  .when(outside, FAIL)
-                 .when(prev_lat.isNotNull() & prev_lon.isNotNull() & (jump > range_km), SUSPECT)
+                 .when(prev_lat.isNotNull() & prev_lon.isNotNull() & (jump > F.lit(range_km)), SUSPECT)
                  .otherwise(PASS))
 
 
+def density_inversion(v: Column, z: Column, prev: Column, prev_z: Column, nxt: Column, next_z: Column, suspect_threshold,
+                      fail_threshold) -> Column:
+    """Flag both rows of a step in which density falls with depth by more than a threshold (which is negative)."""
+    def level(change: Column) -> Column:
+        return F.when(change < F.lit(fail_threshold), FAIL).when(change < F.lit(suspect_threshold), SUSPECT).when(change.isNotNull(), PASS)
+
+    steps = level(F.signum(z - prev_z) * (v - prev)), level(F.signum(next_z - z) * (nxt - v))
+    worst = F.greatest(*(F.coalesce(s, F.lit(0)) for s in steps))
+    return _flag(F.when(v.isNull(), MISSING).when(worst == 0, NOT_EVALUATED).otherwise(worst))
+
+
+# What a rule's times count in, beside dates; days of the week count from Monday, 0.
+PERIODS = {"year": F.year, "quarter": F.quarter, "month": F.month, "week": F.weekofyear, "weekofyear": F.weekofyear,
+           "dayofyear": F.dayofyear, "dayofweek": F.weekday}
+
+
+def climatology(v: Column, time: Column, depth: Column, rules: list[dict]) -> Column:
+    """Spans that hold for a time of the year, week or record, and for a range of depths.
+
+    A rule has ``span`` (suspect outside), ``times`` (first and last, of ``period`` or as dates), and where wanted
+    ``fail_span`` and ``depths``; all ends are inside.  The last rule that covers a row counts.  Without one the row isn't
+    evaluated.
+    """
+    flag = None
+    for rule in reversed(rules):
+        covers = (PERIODS[rule["period"]](time) if rule.get("period") else time).between(*rule["times"])
+        if rule.get("depths"):
+            covers &= depth.between(*rule["depths"])
+        judged = F.when(~v.between(*(rule.get("fail_span") or (float("-inf"), float("inf")))), FAIL).when(~v.between(*rule["span"]), SUSPECT).otherwise(PASS)
+        flag = F.when(covers, judged) if flag is None else flag.when(covers, judged)
+    return _flag(F.when(v.isNull(), MISSING).otherwise(F.coalesce(flag, F.lit(NOT_EVALUATED))))
+
+
 # Rollup precedence: fail over suspect over pass over not evaluated over missing.
 _RANK = {FAIL: 5, SUSPECT: 4, PASS: 3, NOT_EVALUATED: 2, MISSING: 1}
 

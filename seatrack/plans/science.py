@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from seatrack.operators import qc
 from seatrack.operators.order import lower_envelope, quantiles
 from seatrack.operators.series import nan_to_null, trailing_stats, with_adjacent, with_neighbours
+from seatrack.operators.qc_run import run_qc
+from seatrack.functions.seawater import density
 from seatrack.functions.sql import nan_safe
-from seatrack.session import materialize, utc
+from seatrack.session import materialize, scratch_path, utc
 from seatrack.sources.tables import read_table
 
 SCIENCE_VALUES = ["latitude", "longitude", "depth", "conductivity", "temperature", "salinity",
@@ -160,57 +162,55 @@ def qc_flag_counts(spark: SparkSession, base: str) -> DataFrame:
     return long.groupBy("asset", "variable", "test").agg(*counts.values())
 
 
-# Climatology rules: (variable, first month, last month, depth from, depth to, span).  The
-# last matching rule wins; a row no rule covers is not evaluated.
-CLIMATOLOGY_RULES = [
-    ("temperature", 1, 12, 0.0, 1000.0, (-2.0, 25.0)),
-    ("temperature", 1, 4, 0.0, 30.0, (-1.0, 8.0)),
-    ("temperature", 1, 4, 30.0, 1000.0, (0.0, 10.0)),
-    ("salinity", 1, 12, 0.0, 1000.0, (2.0, 20.0)),
-    ("oxygen_concentration", 1, 12, 0.0, 1000.0, (0.0, 450.0)),
-]
-
-
-def climatology_flag(v: Column, month: Column, depth: Column, rules) -> Column:
-    expr = None
-    for _, m0, m1, d0, d1, (lo, hi) in reversed(rules):
-        cond = month.between(m0, m1) & (depth >= d0) & (depth < d1)
-        val = F.when(v.isNull(), qc.MISSING).when((v < lo) | (v > hi), qc.SUSPECT).otherwise(qc.PASS)
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return F.coalesce(expr, F.when(v.isNull(), qc.MISSING).otherwise(qc.NOT_EVALUATED)).cast("tinyint")
+# Expected values in the northern Baltic by month and depth; a later rule overrides an earlier one.
+CLIMATOLOGY = {
+    "temperature": [{"period": "month", "times": (1, 12), "depths": (0.0, 1000.0), "span": (-2.0, 25.0)},
+                    {"period": "month", "times": (1, 4), "depths": (0.0, 30.0), "span": (-1.0, 8.0)},
+                    {"period": "month", "times": (1, 4), "depths": (30.0, 1000.0), "span": (0.0, 10.0)}],
+    "salinity": [{"period": "month", "times": (1, 12), "depths": (0.0, 1000.0), "span": (2.0, 20.0)}],
+    "oxygen_concentration": [{"period": "month", "times": (1, 12), "depths": (0.0, 1000.0), "span": (0.0, 450.0)}],
+}
 
 
 def qc_climatology(spark: SparkSession, base: str) -> DataFrame:
-    """Climatology test: spans by calendar month and depth band, one flag per row and variable."""
-    rows = series_rows(_science(spark, base))
-    month = F.month("time")
-    variables = sorted({r[0] for r in CLIMATOLOGY_RULES})
-    wide = rows.select("asset", "time", *variables, *[
-        climatology_flag(F.col(v), month, F.col("depth"), [r for r in CLIMATOLOGY_RULES if r[0] == v])
-        .alias(f"{v}_climatology") for v in variables])
-    return qc.long_flags(wide, ["asset", "time"], {v: (v, f"{v}_climatology") for v in variables})
+    """Climatology test: spans by calendar period and depth band, one flag per row and variable."""
+    config = {v: {"climatology": {"rules": rules}} for v, rules in CLIMATOLOGY.items()}
+    flagged = run_qc(series_rows(_science(spark, base)), config)
+    return qc.long_flags(flagged, ["asset", "time"], {v: (v, f"{v}_climatology") for v in CLIMATOLOGY})
 
 
 def qc_density_inversion(spark: SparkSession, base: str, suspect: float = -0.03, fail: float = -0.1) -> DataFrame:
     """Density inversion: flag a row and the one before when density falls with depth beyond a threshold."""
-    from seatrack.functions.seawater import density
     rows = series_rows(_science(spark, base))
     rows = rows.withColumn("density", density(F.col("salinity"), F.col("temperature"), F.col("depth")))
-    nb = _neighbours(rows, ["density", "depth"], before=1, after=1)
-    # The step into this row, and the step into the next one (which flags this row too).
-    step = F.signum(F.col("depth") - F.col("depth_m1")) * (F.col("density") - F.col("density_m1"))
-    step_next = F.signum(F.col("depth_p1") - F.col("depth")) * (F.col("density_p1") - F.col("density"))
-    nb2 = nb.withColumns({"_step": step, "_step_p1": step_next})
-
-    def level(s: Column) -> Column:
-        return F.when(s < fail, qc.FAIL).when(s < suspect, qc.SUSPECT).when(s.isNotNull(), qc.PASS)
-
-    own, nxt = level(F.col("_step")), level(F.col("_step_p1"))
-    worst = F.greatest(F.coalesce(own, F.lit(0)), F.coalesce(nxt, F.lit(0)))
-    flag = (F.when(F.col("density").isNull(), qc.MISSING)
-            .when(worst == 0, qc.NOT_EVALUATED).otherwise(worst)).cast("tinyint")
-    return nb2.select("asset", "time", F.lit("density").alias("variable"), F.col("density").alias("value"),
-                      flag.alias("flag"))
+    config = {"density": {"density_inversion": {"suspect_threshold": suspect, "fail_threshold": fail}}}
+    return qc.long_flags(run_qc(rows, config), ["asset", "time"], {"density": ("density", "density_density_inversion")})
+
+
+# Two ways to judge the same series: spans that hold in any sea, and those expected where the gliders fly.
+COMMUNITY_QC = {v: {"gross_range": qc.QC_CONFIG[v]["gross_range"], "spike": qc.QC_CONFIG[v]["spike"],
+                    "location": {"box": qc.LOCATION_BOX, "range_km": qc.LOCATION_RANGE_KM}} for v in ("temperature", "oxygen_concentration")}
+PROJECT_QC = {
+    "temperature": {"gross_range": {"suspect_span": (2.0, 15.0), "fail_span": (1.0, 16.0)}, "spike": {"suspect_threshold": 5.0, "fail_threshold": 10.0},
+                    "location": {"box": (17.0, 59.0, 25.0, 62.0)}, "flat_line": {"tolerance": 0.1, "suspect_s": 3600, "fail_s": 86400}},
+    "oxygen_concentration": {
+        "gross_range": {"suspect_span": (150.0, 400.0), "fail_span": (0.0, 600.0)}, "spike": {"suspect_threshold": 50.0, "fail_threshold": 100.0},
+        "location": {"box": (17.0, 59.0, 25.0, 62.0)}, "flat_line": {"tolerance": 1.0, "suspect_s": 3600, "fail_s": 86400},
+        "climatology": {"rules": [
+            {"period": "dayofweek", "times": (0, 4), "depths": (0.0, 100.0), "span": (150.0, 400.0), "fail_span": (0.0, 600.0)},
+            {"period": "dayofweek", "times": (5, 6), "depths": (0.0, 50.0), "span": (270.0, 290.0), "fail_span": (250.0, 300.0)}]}}}
+
+
+def qc_preset_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """How often two configurations agree and differ on the same values, as pairs of their worst flags."""
+    rows = materialize(series_rows(_science(spark, base)))
+    long = []
+    for name, config in (("community_flag", COMMUNITY_QC), ("project_flag", PROJECT_QC)):
+        flagged = run_qc(rows, config)
+        worst = {f"{v}_qc": F.when(F.col(v).isNull(), F.lit(qc.MISSING)).otherwise(qc.rollup([F.col(f"{v}_{t}") for t in tests])) for v, tests in config.items()}
+        long.append(qc.long_flags(flagged.withColumns(worst), ["asset", "time"], {v: (v, f"{v}_qc") for v in config}).drop("value").withColumnRenamed("flag", name))
+    return long[0].join(long[1], ["asset", "time", "variable"]).groupBy("variable", "community_flag", "project_flag").agg(
+        F.count("*").alias("n_values"), F.count_distinct("asset").alias("n_assets"))
 
 
 # Derived variables and the measured variables whose flags they inherit.
@@ -230,21 +230,22 @@ def qc_derived_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def qc_science_series(spark: SparkSession, base: str) -> DataFrame:
-    """The science series with a ``<variable>_qc`` column per variable carrying QC attributes.
+    """Run all configured tests and write the series with a ``<variable>_qc`` column, the worst flag, per variable.
 
     Each flag column's metadata holds the flag values and meanings, the valid
     range and the tests and parameters applied, so the attributes travel with
     the data into Parquet.
     """
     import json
-    wide = rolled_up(qc_wide(series_rows(_science(spark, base))))
-    out = wide.select("asset", "time", *SCIENCE_VALUES, *[f"{v}_qc" for v in qc.VARIABLES])
+    wide = run_qc(series_rows(_science(spark, base)), qc.QC_CONFIG)
+    worst = {v: qc.rollup([F.col(f"{v}_{test}") for test in tests]) for v, tests in qc.QC_CONFIG.items()}
+    out = wide.select("asset", "time", *SCIENCE_VALUES, *[worst[v].alias(f"{v}_qc") for v in qc.VARIABLES])
     for v in qc.VARIABLES:
         span = qc.QC_CONFIG[v]["gross_range"]["fail_span"]
         meta = {"flag_values": qc.FLAG_VALUES, "flag_meanings": qc.FLAG_MEANINGS,
                 "valid_min": span[0], "valid_max": span[1], "tests": json.dumps(qc.QC_CONFIG[v])}
         out = out.withMetadata(f"{v}_qc", meta)
-    return out
+    return spark.read.parquet(write_qc(out, scratch_path(spark, "qc-series")))
 
 
 def write_qc(df: DataFrame, path: str) -> str:

@@ -16,7 +16,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain, islice
@@ -31,7 +31,7 @@ from seatrack.sources.tables import read_table
 
 FAR = np.int64(2) ** 40          # later than every merge
 KNOWN = 1_000_000                # encodings that a worker may remember before it starts afresh
-KNOWN_CHARS = 1 << 23            # and their characters in this module, whose memory other steps of a job need too
+KNOWN_CHARS = 1 << 20            # and their characters in this module, whose memory other steps of a job need too
 LONG = 64                        # bytes of a word from which it is merged on its own
 END = 256                        # the end of a word, as a symbol beside the 256 bytes
 SLICE_CHARS = 1 << 21            # characters encoded at a time
@@ -338,6 +338,21 @@ def encode_batches(batches: Iterator[pa.RecordBatch], spec: bytes, text: str, id
         bpe.forget()            # the worker lives on and may do something else next
 
 
+def token_counter(spark: SparkSession, path: str | None = None) -> Callable[[list[str]], list[int]]:
+    """A function for use in tasks: the number of ids of each of some texts."""
+    spec = read_spec(spark, path)
+
+    def count(texts: list[str]) -> list[int]:
+        bpe, sizes = load(spec.value), []
+        for a, b in slices(texts):
+            if bpe.chars > KNOWN_CHARS:
+                bpe.forget()
+            sizes += bpe.encode(texts[a:b])[1].tolist()
+        return sizes
+
+    return count
+
+
 def decode_batches(batches: Iterator[pa.RecordBatch], spec: bytes, ids: str, text: str) -> Iterator[pa.RecordBatch]:
     """Each batch with the column ``text`` added."""
     bpe = load(spec)

@@ -13,13 +13,14 @@ Nothing is removed that isn't repeated, but for a collision of 64-bit hashes bet
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from seatrack.llm.components import groups
 from seatrack.llm.shingles import slices
@@ -188,13 +189,15 @@ def with_ranges(docs: DataFrame, size: int) -> DataFrame:
     return keyed.join(repeated_ranges(keyed.select("k", "text"), size), "k", "left").drop("k")
 
 
-def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 200, measure: Callable[[list[str]], list[int]] | None = None) -> DataFrame:
     """The documents without the passages of ``size`` bytes or more that occur elsewhere, all their occurrences included.
 
     Strings are compared as bytes; a character is removed only if all its bytes are.  ``n_chars`` is brought up to date
     where there is such a column, all others stay.  A null text stays null and an empty one empty; a text that is repeated
-    as a whole becomes empty.  Equal rows are repeats of each other.
+    as a whole becomes empty.  Equal rows are repeats of each other.  With ``measure``, which gives a number for each of some
+    texts, the column ``measured`` is added, which replaces an own one; this saves a second pass through Python.
     """
+    docs = docs.drop("measured") if measure else docs
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             new = []
@@ -212,12 +215,13 @@ def remove_repeats(docs: DataFrame, size: int = 200) -> DataFrame:
                         b -= 1
                     spans.append((a, max(a, b)))
                 new.append(rest(raw, spans).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(new, pa.string())], ["row", "text"])
+            measured = measure([t or "" for t in new]) if measure else [0] * len(new)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(new, pa.string()), pa.array(measured, pa.int32())], ["row", "text", "measured"])
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"))
-    done = with_ranges(rows, size).mapInArrow(run, rows.schema)
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text")).alias("row"), F.col("text"))
+    done = with_ranges(rows, size).mapInArrow(run, StructType([*rows.schema.fields, StructField("measured", IntegerType())]))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
-    return done.select(*(fresh[c].alias(c) if c in fresh else F.col("row")[c].alias(c) for c in docs.columns))
+    return done.select(*(fresh[c].alias(c) if c in fresh else F.col("row")[c].alias(c) for c in docs.columns), *["measured"] * bool(measure))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,8 +46,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A column ``n_tokens`` of the input is replaced.
     """
     docs = docs.drop("n_tokens")
-    counted = bpe.encode(repeated_passages.remove_repeats(set_apart(docs))).withColumn("n_tokens", F.size("ids")).drop("ids")
-    return counted.toDF(*docs.columns, "n_tokens")
+    return repeated_passages.remove_repeats(set_apart(docs), measure=bpe.token_counter(spark)).toDF(*docs.columns, "n_tokens")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

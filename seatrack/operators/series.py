@@ -221,6 +221,24 @@ def carried_forward(prev: Column, nxt: Column, t: Column) -> Column:
     return F.when(prev["t"] == t, prev["v"]).when(nxt.isNotNull(), prev["v"])
 
 
+def on_clock(points: DataFrame, clock: DataFrame, keys: list[str], columns: list[str], bucket_s: float = 3600.0) -> DataFrame:
+    """Values of each series at all times of a clock that doesn't share its key, between the series' first and last point.
+
+    ``points`` has ``keys``, ``ts`` (unique within them) and ``columns``; ``clock`` has ``ts`` and any other columns.  A
+    series is cut into the steps between its points.  Steps and clock times meet in time buckets, so the join is on time
+    and no series or clock is one task.
+    """
+    steps = with_adjacent(points.select(*keys, "ts", *columns), keys, "ts", ["ts", *columns])
+    end = F.coalesce("ts_p1", "ts")
+    steps = steps.select(*keys, F.col("ts").alias("_from"), "ts_p1", *columns, *[f"{c}_p1" for c in columns],
+                         F.explode(F.sequence(_bucket(F.col("ts"), bucket_s), _bucket(end, bucket_s))).alias("_k"))
+    met = clock.withColumn("_k", _bucket(F.col("ts"), bucket_s)).join(steps, "_k").filter(
+        (F.col("ts") == F.col("_from")) | ((F.col("ts") > F.col("_from")) & (F.col("ts") < F.col("ts_p1"))))
+    share = (F.col("ts") - F.col("_from")) / (F.col("ts_p1") - F.col("_from"))
+    value = {c: F.when(F.col("ts") == F.col("_from"), F.col(c)).otherwise(F.col(c) + (F.col(f"{c}_p1") - F.col(c)) * share) for c in columns}
+    return met.select(*clock.columns, *keys, *[v.alias(c) for c, v in value.items()])
+
+
 def _halo_buckets(df: DataFrame, t: str, seconds: float, width: float) -> DataFrame:
     """Each row in its own time bucket (``_home``) and, when within ``seconds`` of the next bucket, there too."""
     b = _bucket(F.col(t), width)

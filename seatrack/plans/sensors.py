@@ -218,13 +218,16 @@ FROM glider_samples WHERE {_VALID_SQL} AND NOT isnan(value) GROUP BY ALL""")
 
 
 def glider_fixes(samples: DataFrame) -> DataFrame:
-    """Decimal-degree positions from the logged m_lat/m_lon sensors, no-fix values dropped."""
+    """A position at every time at which latitude or longitude was logged; the other is interpolated, never extrapolated."""
     s = (samples.filter(valid_time(F.col("ts")) & F.col("sensor").isin("m_lat", "m_lon")
                         & ~F.isnan("value") & (F.col("value") != NO_FIX)))
-    p = s.groupBy("asset", "ts").pivot("sensor", ["m_lat", "m_lon"]).agg(F.max("value"))
-    return (p.filter(F.col("m_lat").isNotNull() & F.col("m_lon").isNotNull())
-            .select("asset", "ts", ddmm_to_degrees(F.col("m_lat")).alias("lat"),
-                    ddmm_to_degrees(F.col("m_lon")).alias("lon")))
+    size = F.abs("v")
+    degrees = F.signum("v") * (F.floor(size / 100) + (size - F.floor(size / 100) * 100) / 60)
+    logged = s.groupBy("asset", "sensor", "ts").agg(F.max("value").alias("v")).select("asset", "sensor", "ts", degrees.alias("value"))
+    series = {name: logged.filter(F.col("sensor") == sensor).drop("sensor") for name, sensor in (("lat", "m_lat"), ("lon", "m_lon"))}
+    near = as_of_neighbours(logged.select("asset", "ts").distinct(), series, ["asset"], "ts")
+    at = {c: F.round(interpolated(F.col(f"{c}_prev"), F.col(f"{c}_next"), F.col("ts")), 5).alias(c) for c in series}
+    return near.select("asset", "ts", *at.values()).dropna(subset=["lat", "lon"])
 
 
 def glider_fixes_from_samples(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatrack.functions.geo import sea_region
+from seatrack.functions.geo import haversine_km, sea_region
+from seatrack.operators.series import with_adjacent
+from seatrack.plans.science import number_dives
 from seatrack.session import materialize, scratch_path, utc
 from seatrack.sources.landed import land_logs
 from seatrack.sources.payloads import write_keyed_json
@@ -271,3 +273,21 @@ def asset_regions(points: DataFrame) -> DataFrame:
 
 def plan_regions(spark: SparkSession, base: str) -> DataFrame:
     return asset_regions(plan_or_last_position(current_plans(spark, base), records(spark, base)))
+
+
+def mission_report(spark: SparkSession, base: str, near_km: float = 10.0) -> DataFrame:
+    """One row per glider mission: duration, distance travelled, longest silence, dives, battery use and close ships."""
+    recs = materialize(records(spark, base).select("asset", "ts", F.unix_seconds("ts").cast("double").alias("t"), "lat", "lon",
+                                                   F.try_element_at("sensors", F.lit("m_battery")).alias("battery")))
+    steps = with_adjacent(recs, ["asset"], "t", ["t", "lat", "lon"])
+    silence = F.coalesce(F.col("t") - F.col("t_m1"), F.lit(0)).cast("long")
+    known = F.when(F.col("battery").isNotNull(), F.col("ts"))
+    missions = steps.groupBy("asset").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_surfacings"),
+        F.coalesce(F.sum(haversine_km("lat_m1", "lon_m1", "lat", "lon")), F.lit(0.0)).alias("track_km"), F.max(silence).alias("longest_silence_s"),
+        (F.min_by("battery", known) - F.max_by("battery", known)).alias("battery_drop"))
+    dives = number_dives(spark, base).groupBy("asset").agg(F.count_distinct("dive").alias("n_dives"), F.max("max_depth").alias("max_depth"))
+    ships = read_table(spark, base, "logged_threats").filter(F.col("distance_km") < near_km).groupBy("asset").agg(F.count_distinct("mmsi").alias("n_close_ships"))
+    out = missions.join(read_table(spark, base, "mission_ends"), "asset", "left").join(dives, "asset", "left").join(ships, "asset", "left")
+    return out.fillna(0, ["n_dives", "n_close_ships"]).select("asset", "first_ts", "last_ts", "n_surfacings", "track_km", "longest_silence_s", "battery_drop",
+                                                              "ended_at", "n_dives", "max_depth", "n_close_ships")

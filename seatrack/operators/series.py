@@ -32,6 +32,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 import numpy as np
 import pandas as pd
 
+from seatrack.session import materialize
+
 VALID_TS_MIN = 0.0
 VALID_TS_MAX = 6.4e9
 BUCKET_S = 6 * 3600
@@ -221,6 +223,19 @@ def carried_forward(prev: Column, nxt: Column, t: Column) -> Column:
     return F.when(prev["t"] == t, prev["v"]).when(nxt.isNotNull(), prev["v"])
 
 
+def unbroken_runs(rows: DataFrame, keys: list[str], t: str, before: str) -> DataFrame:
+    """Add ``start``, the time at which the unbroken run of each row began.
+
+    ``rows`` are some rows of a longer series, and ``before`` is the time of the
+    row before each of them in that series.  A run goes on while that row is
+    among ``rows`` too.
+    """
+    near = materialize(with_adjacent(rows, keys, t, [t]))
+    starts = near.filter(F.col(f"{t}_m1").isNull() | (F.col(f"{t}_m1") != F.col(before)))
+    held = as_of_neighbours(near.drop(f"{t}_m1", f"{t}_p1"), {"s": starts.select(*keys, t, F.col(t).alias("value"))}, keys, t)
+    return held.withColumn("start", F.col("s_prev")["v"]).drop("s_prev", "s_next")
+
+
 def on_clock(points: DataFrame, clock: DataFrame, keys: list[str], columns: list[str], bucket_s: float = 3600.0) -> DataFrame:
     """Values of each series at all times of a clock that doesn't share its key, between the series' first and last point.
 

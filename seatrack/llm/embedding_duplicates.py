@@ -1,17 +1,18 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Labels of up to ``WHOLE`` vectors are compared pair by pair.  For a larger one each tree splits the space again and again by
-a random plane through the origin, and vectors that share a leaf are compared; links from all trees are united.  Such a plane
-parts two vectors with a chance of their angle / pi, however the others lie.  So the depth, which follows the size of the
-label, tells how many trees it takes for a pair just similar enough to be missed with a chance of ``MISS`` at most.  Dense
-clusters make fuller leaves, which cost time but no links.  Within the components found, every pair is compared once more
-for the exact number of links.
+A tree splits the vectors of a label again and again, each node by a random plane of its own through the origin.  Vectors
+close to the plane go to both sides (spill overlap).  Vectors that share a leaf are compared, and links from all trees are
+united.  How often a random plane parts two vectors by more than the overlap depends on their angle alone, however the
+others lie.  So the size of a label tells how deep its trees must be, and how many it takes for a pair just similar enough
+to be missed with a chance of ``MISS`` at most.  Dense clusters make fuller leaves, which cost time but no links.  Within
+the components found, every pair is compared once more for the exact number of links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import erf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from seatrack.llm.components import connected_components, dealt, groups
 from seatrack.session import materialize
 from seatrack.sources.tables import read_table
 
-WHOLE, MISS = 20_000, 1e-4
-MOVE = 1000                                # sending a vector to a leaf costs as much as comparing it with so many others
+LEAF, MISS = 128, 1e-4                     # vectors in a leaf: about so many, or the root of the label's size if that is more
+PLANES, ROWS = 1024, 2048                  # planes that the nodes of a tree choose from; vectors routed together
 
 
 def unit(column: pa.Array) -> np.ndarray:
@@ -31,23 +32,37 @@ def unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@lru_cache(1024)
-def forest(n: int, least: float) -> tuple[int, int]:
-    """The cheapest depth for ``n`` vectors, and the number of trees that it takes."""
-    beside = 1 - np.arccos(np.clip(least, -1, 1)) / np.pi
-
-    def trees(depth: int) -> int:
-        apart = 1 - beside ** depth
-        return int(np.ceil(np.log(MISS) / np.log(apart))) if apart > MISS else 1
+def below(x: np.ndarray) -> np.ndarray:
+    """The chance that a standard normal number is below ``x``."""
+    return np.array([(1 + erf(v / sqrt(2))) / 2 for v in x])
 
-    depth = min(range(int(np.log2(max(n, 1))) + 1), key=lambda k: trees(k) * (MOVE + n / 2 ** k))
-    return depth, trees(depth)
 
-
-def leaves(vectors: np.ndarray, depth: int, tree: int) -> np.ndarray:
-    """The leaf of each vector: on which side of each of the tree's planes it lies."""
-    planes = np.random.default_rng(tree).normal(size=(depth, vectors.shape[1]))
-    return (vectors @ planes.T > 0) @ (1 << np.arange(depth, dtype=np.int64))
+@lru_cache(1024)
+def forest(n: int, least: float) -> tuple[int, int, float]:
+    """Depth, number of trees and overlap for ``n`` vectors, with the fewest copies of a vector in all leaves."""
+    best = (np.inf, 0, 1, 0.0)
+    for overlap in np.arange(0.05, 0.6, 0.05):
+        # Distances of two unit vectors from a random plane are normal numbers, correlated by the vectors' cosine.
+        far = np.arange(overlap, 6, 0.01) + 0.005
+        density = np.exp(-far ** 2 / 2) / sqrt(2 * np.pi) * 0.01
+        parted = 2 * (density * below((-overlap - least * far) / sqrt(max(1 - least ** 2, 1e-9)))).sum()
+        side = below(np.array([overlap]))[0]                       # the share of vectors that go to one side
+        depth = int(np.ceil(max(np.log(max(LEAF, sqrt(n)) / max(n, 1)) / np.log(side), 0))) if side < 1 else 0
+        missed = 1 - (1 - parted) ** depth
+        trees = int(np.ceil(np.log(MISS) / np.log(missed))) if missed > MISS else 1
+        best = min(best, (trees * (2 * side) ** depth, depth, trees, float(overlap)))
+    return best[1:]
+
+
+def leaves(vectors: np.ndarray, depth: int, tree: int, overlap: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of unit vectors in the leaves of a tree: row numbers and leaves; a row may be in several."""
+    planes = np.random.default_rng(tree).normal(size=(min(PLANES, 1 << depth), vectors.shape[1]))
+    row, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
+    for _ in range(depth):
+        off = np.einsum("ij,ij->i", vectors[row], planes[node % len(planes)])
+        low, high = off < overlap, off >= -overlap
+        row, node = np.concatenate([row[low], row[high]]), np.concatenate([2 * node[low], 2 * node[high] + 1])
+    return row, node
 
 
 def local_links(vectors: np.ndarray, least: float) -> np.ndarray:
@@ -75,24 +90,23 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     rows = vectors.select("vec_id", "label", "embedding", F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"), F.coalesce(F.expr(sound), F.lit(False)).alias("sound"))
     classes = materialize(rows.where("sound").groupBy(*place).agg(F.min("vec_id").alias("node"), F.count("*").alias("n"), F.first("embedding").alias("embedding")).withColumn("width", F.size("embedding")))
     vectors_of = classes.select("node", F.col("label").cast("string").alias("label"), "width", "embedding")
-    large = vectors_of.groupBy("label", "width").agg(F.count("*").alias("size")).where(F.col("size") > WHOLE)
-    sized = vectors_of.join(F.broadcast(large), ["label", "width"], "left")
+    sized = vectors_of.join(vectors_of.groupBy("label", "width").agg(F.count("*").alias("size")), ["label", "width"])
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             kinds = np.stack([batch.column(c).to_numpy() for c in ("width", "size")], 1)
             for kind in np.unique(kinds, axis=0):
                 rows = batch.take(pa.array(np.flatnonzero((kinds == kind).all(1))))
                 x = unit(rows.column("embedding"))
-                depth, trees = forest(int(kind[1]), least)
+                depth, trees, overlap = forest(int(kind[1]), least)
                 for tree in range(trees):
-                    leaf = pa.array((np.int64(tree) << 40) + leaves(x, depth, tree))
-                    yield pa.RecordBatch.from_arrays([*map(rows.column, ("node", "label", "width")), leaf], ["node", "label", "width", "leaf"])
+                    row, leaf = leaves(x, depth, tree, overlap)
+                    placed = rows.select(["node", "label", "width"]).take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([*placed.columns, pa.array((np.int64(tree) << 40) + leaf)], ["node", "label", "width", "leaf"])
 
     keys = ["label", "width", "leaf"]
-    whole = dealt(sized.where("size is null").select("node", "label", "width", F.lit(0).cast("long").alias("leaf")), keys, most=2048)
-    split = dealt(sized.where("size is not null").mapInArrow(routed, "node long, label string, width int, leaf long"), keys, most=2048, spread=2048)
-    tasks = whole.unionByName(split).join(vectors_of, ["node", "label", "width"])
+    placed = materialize(sized.mapInArrow(routed, "node long, label string, width int, leaf long"))
+    tasks = dealt(placed, keys, most=2048, spread=2048).join(vectors_of, ["node", "label", "width"])
     keys = [*keys, "i", "j"]
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -204,6 +204,24 @@ def test_embedding_duplicates(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
+@pytest.mark.parametrize("n", [200, 6000])
+def test_trees_bring_similar_vectors_together(n):
+    """Pairs just similar enough meet in a leaf of some tree, though a leaf holds a small part of the label."""
+    rng = np.random.default_rng(n)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, n // 2, 64)))
+    y -= (x * y).sum(1, keepdims=True) * x
+    y = 0.93 * x + (1 - 0.93 ** 2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    depth, trees, overlap = embedding_duplicates.forest(n, 0.93)
+    assert depth >= 1 and trees > 1 and overlap > 0
+    met, sizes = set(), []
+    for tree in range(trees):
+        row, leaf = embedding_duplicates.leaves(np.concatenate([x, y]), depth, tree, overlap)
+        places = set(zip(row.tolist(), leaf.tolist()))
+        met |= {r for r, at in places if (r + n // 2, at) in places}
+        sizes += np.unique(leaf, return_counts=True)[1].tolist()
+    assert len(met) >= 0.999 * (n // 2) and np.median(sizes) < n / 2
+
+
 def test_embedding_duplicates_in_a_dense_large_label(spark, tmp_path):
     """All links of 24,000 vectors in one dense cluster, beside a small label."""
     rng = np.random.default_rng(3)

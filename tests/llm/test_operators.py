@@ -206,7 +206,7 @@ def test_embedding_duplicates(spark):
 
 @pytest.mark.parametrize("n", [200, 6000])
 def test_trees_bring_similar_vectors_together(n):
-    """Pairs just similar enough meet in a leaf of some tree, though a leaf holds a small part of the label."""
+    """Pairs just similar enough meet in a leaf of some tree, though a leaf holds only about as many as it should."""
     rng = np.random.default_rng(n)
     x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, n // 2, 64)))
     y -= (x * y).sum(1, keepdims=True) * x
@@ -219,7 +219,7 @@ def test_trees_bring_similar_vectors_together(n):
         places = set(zip(row.tolist(), leaf.tolist()))
         met |= {r for r, at in places if (r + n // 2, at) in places}
         sizes += np.unique(leaf, return_counts=True)[1].tolist()
-    assert len(met) >= 0.999 * (n // 2) and np.median(sizes) < n / 2
+    assert len(met) >= 0.999 * (n // 2) and np.median(sizes) < min(n, 1.1 * embedding_duplicates.LEAF)
 
 
 def test_embedding_duplicates_in_a_dense_large_label(spark, tmp_path):

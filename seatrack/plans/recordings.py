@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.operators.series import present_points, unbroken_runs, with_previous_time
-from seatrack.plans.fusion import NEAR_KM, fused, glider_track
+from seatrack.plans.environment import weather_observations
+from seatrack.plans.fusion import NEAR_KM, fused, glider_track, with_wind
 from seatrack.session import materialize, utc
 from seatrack.sources.tables import read_table
 
@@ -34,8 +35,10 @@ def mission_context(log: DataFrame, threats: DataFrame, gpx: DataFrame, weather:
     samples = materialize(mission_samples(log))
     clock = present_points(samples, "m_present_time").select("asset", "ts")
     names = threats.select("mmsi", F.unix_millis("loc_ts").alias("ts_ms"), "name", "draught")
-    rows = fused(clock, samples, glider_track(samples), logged_contacts(threats), names, gpx, weather, water)
-    return materialize(with_previous_time(rows, ["asset"], "ts"))
+    rows = fused(clock, samples, glider_track(samples), logged_contacts(threats), names, gpx, None, water)
+    rows = materialize(with_previous_time(rows, ["asset"], "ts"))
+    # Lists of winds are made where they are used, as they take far more room than the rows.
+    return rows if weather is None else with_wind(rows, weather_observations(weather))
 
 
 def undisturbed() -> Column:
@@ -51,7 +54,7 @@ def quiet_spells(context: DataFrame) -> DataFrame:
     speeds = F.filter(F.transform("wind", lambda w: w["wind_speed"]), lambda v: v.isNotNull())
     wind = F.when(F.size(speeds) > 0, F.aggregate(speeds, F.lit(0.0), lambda a, v: a + v) / F.size(speeds))
     quiet = context.filter(undisturbed() & (F.size("ships") == 0)).select("asset", "ts", "ts_prev", wind.alias("wind_speed"))
-    return unbroken_runs(quiet, ["asset"], "ts", "ts_prev").groupBy("asset", F.col("start").alias("start_ts")).agg(
+    return unbroken_runs(materialize(quiet), ["asset"], "ts", "ts_prev").groupBy("asset", F.col("start").alias("start_ts")).agg(
         F.max("ts").alias("end_ts"), (F.max("ts") - F.min("ts")).alias("duration_s"), F.count("*").alias("n_rows"), F.avg("wind_speed").alias("mean_wind"))
 
 

@@ -37,3 +37,15 @@ def test_lists_of_winds_are_made_in_the_join(spark):
     got = {(r.ts, w.station): (w.wind_speed, w.gust_speed) for r in rows.collect() for w in r.wind or []}
     want = {(r.ts, r.station): (pytest.approx(r.wind_speed), r.gust_speed and pytest.approx(r.gust_speed)) for r in fusion.wind_on_clock(obs, clock).collect()}
     assert len(got) == 9 and got == want
+
+
+def test_mission_rows_are_stored_without_lists_of_winds(spark):
+    """A made-up mission of three records."""
+    log = spark.createDataFrame([("g", START + i, START + i, 6000.0, 2000.0, 1.0) for i in range(3)], "asset string, ts double, m_present_time double, m_lat double, m_lon double, m_depth double")
+    threats = spark.createDataFrame([], "mmsi long, name string, lat double, lon double, loc_ts timestamp, poll_ts timestamp, draught int, asset string, distance_km double")
+    text = lambda unit: F.date_format("ts", unit)
+    weather = reports_of_wind(spark).select("station", text("yyyy").alias("obs_year"), text("M").alias("obs_month"), text("d").alias("obs_day"), text("HH:mm").alias("obs_clock"),
+                                            *[F.col(c).cast("string").alias(c) for c in ("wind_speed", "wind_direction", "gust_speed")], F.lit("-").alias("potential_wind"))
+    context = recordings.mission_context(log, threats, spark.createDataFrame([], "file_name string, content string"), weather)
+    assert "Exchange" not in above_the_join(context)
+    assert [len(r.wind) for r in context.collect()] == [1, 1, 1]

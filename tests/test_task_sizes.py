@@ -39,6 +39,18 @@ def test_lists_of_winds_are_made_in_the_join(spark):
     assert len(got) == 9 and got == want
 
 
+def test_distances_of_gliders_are_not_shuffled(spark, tmp_path):
+    """Two made-up gliders that move north side by side, a degree of longitude apart."""
+    rows = [(g, "s", sensor, START + 60.0 * i, value) for g, lon in (("a", 2000.0), ("b", 2100.0)) for i in range(30)
+            for sensor, value in (("m_depth", 5.0), ("m_lat", 6000.0 + i / 10), ("m_lon", lon))]
+    spark.createDataFrame(rows, "asset string, segment string, sensor string, ts double, value double").write.parquet(f"{tmp_path}/glider_samples.parquet")
+    spark.createDataFrame([], "mmsi long").write.parquet(f"{tmp_path}/vessel_reports.parquet")
+    pairs = fusion.glider_pair_distance(spark, str(tmp_path))
+    assert not any(step in above_the_join(pairs) for step in ("Exchange", "Window"))
+    got = pairs.collect()
+    assert len(got) == 60 and all(r.distance_km == pytest.approx(55.6, abs=0.1) for r in got)
+
+
 def test_mission_rows_are_stored_without_lists_of_winds(spark):
     """A made-up mission of three records."""
     log = spark.createDataFrame([("g", START + i, START + i, 6000.0, 2000.0, 1.0) for i in range(3)], "asset string, ts double, m_present_time double, m_lat double, m_lon double, m_depth double")

@@ -22,6 +22,12 @@ def above_the_join(df) -> str:
     return plan(df).split("Join")[0]
 
 
+def test_a_long_grid_is_spread_over_tasks(spark):
+    grid = sensors.one_second_grid(spark.createDataFrame([("g", 0.5, 4_000_000.0)], "asset string, first double, last double"))
+    tasks = [r["count"] for r in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4_000_000 and max(tasks) < 2 * sensors.GRID_TASK_S
+
+
 def reports_of_wind(spark):
     """Made-up reports of two stations at different times; B begins later and has a gap."""
     at = lambda s: datetime.fromtimestamp(START + s, tz=timezone.utc)

@@ -22,6 +22,12 @@ def above_the_join(df) -> str:
     return plan(df).split("Join")[0]
 
 
+def test_neighbours_are_found_without_sorting_all_rows_for_an_aggregate(spark):
+    base = spark.createDataFrame([("g", 5.0)], "asset string, ts double")
+    samples = spark.createDataFrame([("g", 1.0, 2.0)], "asset string, ts double, value double")
+    assert "SortAggregate" not in plan(as_of_neighbours(base, {"x": samples}, ["asset"]))
+
+
 def test_a_long_grid_is_spread_over_tasks(spark):
     grid = sensors.one_second_grid(spark.createDataFrame([("g", 0.5, 4_000_000.0)], "asset string, first double, last double"))
     tasks = [r["count"] for r in grid.groupBy(F.spark_partition_id()).count().collect()]

@@ -2,8 +2,8 @@
 
 1. Every 200-byte string holds a 100-byte string of least hash, the same wherever the string stands.  Only where that hash
    occurs twice in the corpus can a 200-byte string be repeated, so the rest of the text is left out.
-2. What remains is packed into shards of a few megabytes, similar texts near each other.  Each shard gets a suffix array
-   and its common prefixes, which show the strings repeated within the shard.
+2. What remains is packed into shards of about a megabyte, similar texts near each other.  Each shard gets a suffix array
+   that is decided to the length of the strings, so those repeated within the shard share a rank.
 3. Shards are merged through the sorted hashes of their distinct strings, cut into equal ranges: each list is looked up
    by binary search among the strings that several shards of the range have.
 4. The repeated starts, joined to ranges, go back to the documents.
@@ -24,12 +24,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from seatrack.llm.components import groups
 from seatrack.llm.shingles import slices
-from seatrack.llm.suffix_arrays import least_in_windows, prints, repeated_starts
+from seatrack.llm.suffix_arrays import distinct_starts, in_order, least_in_windows, packed, prints, unpacked
 from seatrack.session import materialize
 from seatrack.sources.tables import read_table
 
-SHARD = 2 << 20                      # bytes of a shard
-RANGE = 1 << 20                      # hashes that one merge task holds
+SHARD = 1 << 20                      # bytes of a shard
+RANGE = 2 << 20                      # hashes that one merge task holds
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,18 +120,19 @@ def repeated_ranges(docs: DataFrame, size: int = 200) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one, text, _, starts in opened(batches, size):
-            hashes, at = np.unique(prints(text, size)[starts], return_index=True)
-            local = repeated_starts(text, starts, size)[at]
+            at, local = distinct_starts(text, starts, size)
+            hashes, order, which = in_order(prints(text, size)[at])
+            local = np.bincount(which, weights=local[order]) > 0
             cuts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32), np.arange(n_ranges + 1))
             parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
             yield pa.RecordBatch.from_arrays([
                 pa.array([r for r, _, _ in parts], pa.int32()), pa.array([one.column("shard")[0].as_py()] * len(parts), pa.int64()),
-                pa.array([hashes[a:b].tobytes() for _, a, b in parts], pa.binary()), pa.array([np.packbits(local[a:b]).tobytes() for _, a, b in parts], pa.binary())],
+                pa.array([packed(hashes[a:b]) for _, a, b in parts], pa.binary()), pa.array([np.packbits(local[a:b]).tobytes() for _, a, b in parts], pa.binary())],
                 ["part", "shard", "hashes", "flags"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["part"]):
-            lists = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["hashes"]]
+            lists = [unpacked(x.as_buffer()) for x in group["hashes"]]
             every = np.sort(np.concatenate(lists))
             shared = np.append(every[1:][every[1:] == every[:-1]], np.uint64(0))
             flags = []
@@ -142,17 +143,17 @@ def repeated_ranges(docs: DataFrame, size: int = 200) -> DataFrame:
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one, text, begin, starts in opened(batches, size):
-            hashes, which = np.unique(prints(text, size)[starts], return_inverse=True)
+            hashes, order, which = in_order(prints(text, size)[starts])
             cuts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32), np.arange(n_ranges + 1))
             repeated = np.zeros(len(hashes), bool)
             for x in one.column("found")[0].as_py():
                 a, b = cuts[x["part"]], cuts[x["part"] + 1]
                 repeated[a:b] = np.unpackbits(np.frombuffer(x["flags"], np.uint8), count=b - a)
-            cover = np.zeros(len(text) + 1, np.int32)
-            hit = starts[repeated[which]]
-            np.add.at(cover, hit, 1)
-            np.add.at(cover, hit + size, -1)
-            covered = np.cumsum(cover[:-1]) > 0
+            hit = starts[order[repeated[which]]]
+            cover = np.zeros(len(text) + 1, np.int8)
+            cover[hit] = 1
+            cover[hit + size] -= 1
+            covered = np.cumsum(cover[:-1], dtype=np.int32) > 0
             a, b = runs(covered)
             # A run may go on into the next piece; cut it there.
             inner = begin[1:-1][covered[begin[1:-1]] & covered[begin[1:-1] - 1]]

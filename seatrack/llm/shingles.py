@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 SPACE = (0x20, *range(0x09, 0x0E))
 STEP = 0xD1342543DE82EF95                   # odd, so that it has an inverse modulo 2^64
 BACK = pow(STEP, -1, 1 << 64)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18                       # bytes hashed at a time; their arrays fit into a core's cache
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from seatrack.sources.tables import read_table
 EXAMPLES, VOCABULARY = 8000, 2000       # most labelled texts in the index, and most terms
 LIFT, SURE = 4.0, 3.0                   # a term is that many times as frequent in toxic texts, by that many standard errors
 NEIGHBOURS, BLOCK = 15, 64
-ROWS = 1024                             # texts judged together
+ROWS, BYTES = 1024, 1 << 21             # texts judged together, and their size
 LETTERS = byte_codes([b for b in range(128) if not chr(b).isalpha()])
 
 
@@ -140,7 +140,7 @@ def score(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id"
         model = index.value
         # A few rows at a time, as each takes a number for every term of the vocabulary.
         for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
-            for i, j, data, rows in slices(batch.column("text")):
+            for i, j, data, rows in slices(batch.column("text"), BYTES):
                 counts = np.zeros((j - i, len(model.terms)), np.int32)
                 hashes, first = words(data, rows, LETTERS)
                 if len(model.terms):

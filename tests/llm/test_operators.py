@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -89,6 +90,23 @@ def test_suffix_array_of_repetitive_text():
     assert suffix_arrays.repeated_starts(text, starts, 20).tolist() == [counts[bytes(text[i:i + 20])] > 1 for i in starts]
 
 
+def test_suffix_array_memory():
+    """A shard's arrays take less than 80 bytes for each byte of text, as several shards are worked on in one executor."""
+    text = np.frombuffer((prose(1, 20_000) * 2).encode(), np.uint8)
+    suffix_arrays.prints(text, 200)                                    # makes the powers that all later calls share
+    tracemalloc.start()
+    suffix_arrays.repeated_starts(text, np.arange(len(text) - 199), 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(text)
+
+
+def test_sorted_hashes_survive_packing():
+    hashes, order, which = suffix_arrays.in_order(suffix_arrays.prints(np.frombuffer(("ab" * 90 + prose(2, 50)).encode(), np.uint8), 20))
+    assert (np.diff(hashes) > 0).all() and len(order) == len(which) > len(hashes)
+    assert (suffix_arrays.unpacked(suffix_arrays.packed(hashes)) == hashes).all()
+
+
 def test_word_bpe_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
